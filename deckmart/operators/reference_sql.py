@@ -1,0 +1,133 @@
+"""Independent SQL statements of what the main queries return.
+
+Each constant is plain SQL over the project's tables (registered as views
+under their own names) and states a query's result directly, without the
+plan rewrites the Spark operators use: the card mart ranks every candidate
+with a window after the catalog lookup, the commander mart groups by all nine
+descriptive columns and counts distinct names.  The test suite runs them with
+an embedded SQL engine and compares the Spark results as multisets.
+"""
+
+# The catalog: distinct Commander-legal paper rows, 36 loader fields plus the
+# commander flag.
+CATALOG_CTE = """
+catalog AS (
+  SELECT DISTINCT oracle_id, name, id AS scryfall_id, lang, released_at, uri, scryfall_uri,
+         mana_cost, cmc, type_line, oracle_text, power, toughness, reserved, game_changer,
+         foil, nonfoil, oversized, promo, reprint, variation, set_id, "set", set_name,
+         set_type, set_uri, set_search_uri, scryfall_set_uri, rulings_uri,
+         prints_search_uri, collector_number, digital, rarity, artist, story_spotlight,
+         edhrec_rank, card_details
+  FROM bulk_cards
+  WHERE legalities['commander'] = 'legal' AND list_contains(games, 'paper')
+),
+stg_oracle_cards AS (
+  SELECT oracle_id, name, mana_cost, cmc, type_line, oracle_text, power, toughness, rarity,
+         "set" AS set_code, set_name, set_type, released_at, artist, edhrec_rank, reserved,
+         game_changer
+  FROM catalog
+)"""
+
+# The twelve sections: payload field, normalised header, tag, priority.
+SECTIONS_CTE = """
+sections(list_field, header, tag, list_priority) AS (
+  VALUES ('high_synergy_cards', 'high_synergy_cards', 'high_synergy', 1),
+         ('top_cards', 'top_cards', 'top_cards', 2),
+         ('top_creatures', 'creatures', 'creature', 3),
+         ('top_instants', 'instants', 'instant', 4),
+         ('top_sorceries', 'sorceries', 'sorcery', 5),
+         ('top_enchantments', 'enchantments', 'enchantment', 6),
+         ('top_artifacts', 'utility_artifacts', 'utility_artifact', 7),
+         ('top_mana_artifacts', 'mana_artifacts', 'mana_artifact', 8),
+         ('top_planeswalkers', 'planeswalkers', 'planeswalker', 9),
+         ('top_utility_lands', 'utility_lands', 'utility_land', 10),
+         ('top_lands', 'lands', 'land', 11),
+         ('new_cards', 'new_cards', 'new_card', 12)
+),
+tagged_list_rows AS (
+  SELECT e._dlt_parent_id AS parent_id, e.name AS card_name, e.sanitized AS card_slug,
+         e.num_decks, e.potential_decks, e.synergy AS synergy_score, e.cmc, e.type_line,
+         s.tag AS recommendation_type, s.list_priority, e._dlt_list_idx AS list_idx
+  FROM commander_list_entries e
+  JOIN sections s
+    ON e.list_field = s.list_field
+   AND replace(lower(e.section_header), ' ', '_') = s.header
+),
+recs AS (
+  SELECT c.oracle_id AS commander_oracle_id, c.name AS commander_name, t.card_name,
+         t.card_slug, t.num_decks, t.potential_decks,
+         CASE WHEN t.potential_decks > 0 AND t.num_decks IS NOT NULL
+              THEN round(t.num_decks::DOUBLE / t.potential_decks, 4) + 0.0 END
+           AS inclusion_rate,
+         t.synergy_score, t.cmc, t.type_line, t.recommendation_type, t.list_priority,
+         t.list_idx
+  FROM tagged_list_rows t
+  JOIN commanders c ON c._dlt_id = t.parent_id
+)"""
+
+STG_ORACLE_CARDS_SQL = f"WITH {CATALOG_CTE.strip()} SELECT * FROM stg_oracle_cards"
+
+TAGGED_LIST_ROWS_SQL = f"WITH {SECTIONS_CTE.strip()} SELECT * FROM tagged_list_rows"
+
+COMMANDER_CARD_RECS_SQL = f"""WITH {SECTIONS_CTE.strip()}
+SELECT commander_oracle_id, commander_name, card_name, card_slug, num_decks, potential_decks,
+       inclusion_rate, synergy_score, cmc, type_line, recommendation_type
+FROM recs"""
+
+STG_COMMANDERS_SQL = f"""WITH {CATALOG_CTE.strip()}
+SELECT c.oracle_id, c.name, c._dlt_id, k.mana_cost, k.cmc, k.type_line, k.oracle_text,
+       k.power, k.toughness, k.rarity, k.set_code, k.set_name, k.edhrec_rank
+FROM commanders c LEFT JOIN stg_oracle_cards k ON k.oracle_id = c.oracle_id"""
+
+CARD_NAME_LOOKUP_SQL = f"""WITH {CATALOG_CTE.strip()}, {SECTIONS_CTE.strip()}
+SELECT r.commander_oracle_id, r.card_name, r.recommendation_type,
+       k.oracle_id AS catalog_oracle_id, k.mana_cost, k.oracle_text, k.rarity
+FROM recs r LEFT JOIN stg_oracle_cards k ON k.name = r.card_name"""
+
+RANK_CARDS_BY_SYNERGY_SQL = f"""WITH {SECTIONS_CTE.strip()}
+SELECT commander_oracle_id, card_name, recommendation_type, synergy_score, list_idx,
+       row_number() OVER (PARTITION BY commander_oracle_id, card_name
+                          ORDER BY synergy_score DESC NULLS LAST, list_priority, list_idx)
+         AS rn
+FROM recs"""
+
+# Every (list row, catalog row with that exact name) candidate, best one kept.
+CARD_RECOMMENDATIONS_SQL = f"""WITH {CATALOG_CTE.strip()}, {SECTIONS_CTE.strip()},
+candidates AS (
+  SELECT r.*, k.oracle_id AS k_oracle_id, k.mana_cost, k.oracle_text, k.rarity
+  FROM recs r LEFT JOIN stg_oracle_cards k ON k.name = r.card_name
+),
+ranked AS (
+  SELECT *, row_number() OVER (
+           PARTITION BY commander_oracle_id, card_name
+           ORDER BY synergy_score DESC NULLS LAST, list_priority, list_idx,
+                    k_oracle_id NULLS LAST) AS rn
+  FROM candidates
+)
+SELECT commander_oracle_id, commander_name, card_name, card_slug, mana_cost, oracle_text,
+       rarity, cmc, type_line, inclusion_rate, synergy_score, recommendation_type, num_decks,
+       potential_decks
+FROM ranked WHERE rn = 1
+ORDER BY commander_oracle_id, synergy_score DESC NULLS LAST"""
+
+# Nine descriptive columns per commander, counts over every list row.
+COMMANDER_RECOMMENDATIONS_SQL = f"""WITH {CATALOG_CTE.strip()}, {SECTIONS_CTE.strip()},
+stg_commanders AS (
+  SELECT c.oracle_id, c.name, k.mana_cost, k.cmc, k.type_line, k.oracle_text, k.rarity,
+         k.set_name, k.edhrec_rank
+  FROM commanders c LEFT JOIN stg_oracle_cards k ON k.oracle_id = c.oracle_id
+),
+groups AS (
+  SELECT DISTINCT oracle_id, name AS commander_name, mana_cost, cmc, type_line, oracle_text,
+         rarity, edhrec_rank, set_name
+  FROM stg_commanders
+)
+SELECT g.oracle_id, g.commander_name, g.mana_cost, g.cmc, g.type_line, g.oracle_text,
+       g.rarity, g.edhrec_rank, g.set_name,
+       count(DISTINCT r.card_name) AS num_recommended_cards,
+       count(DISTINCT CASE WHEN r.recommendation_type = 'high_synergy' THEN r.card_name END)
+         AS num_high_synergy_cards,
+       round(avg(r.synergy_score), 4) + 0.0 AS avg_synergy_score
+FROM groups g LEFT JOIN recs r ON r.commander_oracle_id = g.oracle_id
+GROUP BY ALL
+ORDER BY g.edhrec_rank NULLS LAST"""
