@@ -131,3 +131,234 @@ SELECT g.oracle_id, g.commander_name, g.mana_cost, g.cmc, g.type_line, g.oracle_
 FROM groups g LEFT JOIN recs r ON r.commander_oracle_id = g.oracle_id
 GROUP BY ALL
 ORDER BY g.edhrec_rank NULLS LAST"""
+
+# --- catalog checks -------------------------------------------------------
+
+PROJECT_CARDS_SQL = """
+SELECT oracle_id, name, id AS scryfall_id, lang, released_at, uri, scryfall_uri, mana_cost, cmc,
+       type_line, oracle_text, power, toughness, reserved, game_changer, foil, nonfoil,
+       oversized, promo, reprint, variation, set_id, "set", set_name, set_type, set_uri,
+       set_search_uri, scryfall_set_uri, rulings_uri, prints_search_uri, collector_number,
+       digital, rarity, artist, story_spotlight, edhrec_rank
+FROM bulk_cards"""
+
+FILTER_LEGAL_SQL = """
+SELECT id, oracle_id, name FROM bulk_cards WHERE legalities['commander'] = 'legal'"""
+
+FILTER_PAPER_SQL = """
+SELECT id, oracle_id, name FROM bulk_cards WHERE list_contains(games, 'paper')"""
+
+FILTER_COMMANDERS_SQL = f"""WITH {CATALOG_CTE.strip()}
+SELECT oracle_id, scryfall_id, name FROM catalog WHERE card_details.commander"""
+
+VALIDATE_BULK_CARDS_SQL = """
+WITH d AS (SELECT DISTINCT id, oracle_id, name, legalities, games FROM bulk_cards),
+checked AS (
+  SELECT id, oracle_id, name,
+         list_filter([CASE WHEN legalities IS NULL THEN 'legalities_null' END,
+                      CASE WHEN games IS NULL AND legalities['commander'] = 'legal'
+                           THEN 'games_null' END,
+                      CASE WHEN oracle_id IS NULL THEN 'oracle_id_null' END],
+                     lambda x: x IS NOT NULL) AS reasons
+  FROM d
+)
+SELECT * FROM checked WHERE len(reasons) > 0"""
+
+REPEATED_BULK_ROWS_SQL = """
+SELECT id, oracle_id, name, count(*) AS copies
+FROM bulk_cards GROUP BY ALL HAVING count(*) > 1"""
+
+CATALOG_KEY_CHECK_SQL = f"""WITH {CATALOG_CTE.strip()}
+SELECT oracle_id, count(*) AS n FROM catalog GROUP BY oracle_id
+HAVING oracle_id IS NULL OR count(*) > 1"""
+
+CATALOG_NAME_COLLISIONS_SQL = f"""WITH {CATALOG_CTE.strip()}
+SELECT name, list_sort(list(DISTINCT oracle_id) FILTER (WHERE oracle_id IS NOT NULL))
+         AS oracle_ids,
+       count(*) AS rows
+FROM catalog WHERE name IS NOT NULL GROUP BY name
+HAVING count(DISTINCT oracle_id) >= 2"""
+
+COMMANDER_KEY_CHECK_SQL = """
+SELECT oracle_id, count(*) AS n, list_sort(list(DISTINCT _dlt_id)) AS row_ids
+FROM commanders GROUP BY oracle_id HAVING count(*) > 1"""
+
+STALE_COMMANDERS_SQL = f"""WITH {CATALOG_CTE.strip()}
+SELECT DISTINCT oracle_id, name, _dlt_id FROM commanders c
+WHERE NOT EXISTS (SELECT 1 FROM catalog k WHERE k.oracle_id = c.oracle_id)"""
+
+UNENRICHED_COMMANDERS_SQL = f"""WITH {CATALOG_CTE.strip()}
+SELECT oracle_id, scryfall_id, name FROM catalog k
+WHERE card_details.commander
+  AND (oracle_id IS NULL
+       OR NOT EXISTS (SELECT 1 FROM commanders c WHERE c.oracle_id = k.oracle_id))"""
+
+# --- list checks ----------------------------------------------------------
+
+NORMALIZE_SECTION_HEADERS_SQL = f"""WITH {SECTIONS_CTE.strip()}
+SELECT e.list_field, e.section_header,
+       'commanders__' || e.list_field || '__' || replace(lower(e.section_header), ' ', '_')
+         AS child_table,
+       any_value(s.tag) AS recommendation_type, count(*) AS rows
+FROM commander_list_entries e
+LEFT JOIN sections s ON e.list_field = s.list_field
+                    AND replace(lower(e.section_header), ' ', '_') = s.header
+GROUP BY e.list_field, e.section_header"""
+
+HEADER_NAME_COLLISIONS_SQL = """
+SELECT 'commanders__' || list_field || '__' || replace(lower(section_header), ' ', '_')
+         AS child_table,
+       list_sort(list(DISTINCT section_header)) AS headers
+FROM commander_list_entries GROUP BY 1 HAVING count(DISTINCT section_header) >= 2"""
+
+LIST_ROW_COUNTS_SQL = f"""WITH {SECTIONS_CTE.strip()}
+SELECT 'commanders__' || s.list_field || '__' || s.header AS child_table,
+       count(t.list_priority) AS n
+FROM sections s LEFT JOIN tagged_list_rows t ON t.list_priority = s.list_priority
+GROUP BY 1"""
+
+LIST_ROW_ID_CHECK_SQL = """
+SELECT _dlt_id, count(*) AS n FROM commander_list_entries GROUP BY 1 HAVING count(*) > 1"""
+
+PREVIEW_CHILD_ROWS_SQL = f"""WITH {SECTIONS_CTE.strip()},
+ranked AS (
+  SELECT 'commanders__' || s.list_field || '__' || s.header AS child_table, e._dlt_id,
+         e._dlt_parent_id, e._dlt_list_idx, e.name, e.num_decks, e.synergy,
+         row_number() OVER (PARTITION BY s.list_priority
+                            ORDER BY e._dlt_parent_id, e._dlt_list_idx, e._dlt_id) AS rn
+  FROM commander_list_entries e
+  JOIN sections s ON e.list_field = s.list_field
+                 AND replace(lower(e.section_header), ' ', '_') = s.header
+)
+SELECT child_table, _dlt_id, _dlt_parent_id, _dlt_list_idx, name, num_decks, synergy
+FROM ranked WHERE rn <= 5"""
+
+ORPHAN_LIST_ROWS_SQL = """
+SELECT _dlt_id, _dlt_parent_id, list_field, section_header, name
+FROM commander_list_entries e
+WHERE NOT EXISTS (SELECT 1 FROM commanders c WHERE c._dlt_id = e._dlt_parent_id)"""
+
+COMMANDERS_WITHOUT_LISTS_SQL = f"""WITH {SECTIONS_CTE.strip()}
+SELECT oracle_id, name, _dlt_id FROM commanders c
+WHERE NOT EXISTS (SELECT 1 FROM tagged_list_rows t WHERE t.parent_id = c._dlt_id)"""
+
+MISSING_LISTS_REPORT_SQL = f"""WITH {SECTIONS_CTE.strip()},
+cmd AS (SELECT DISTINCT _dlt_id, oracle_id, name FROM commanders),
+missing AS (
+  SELECT c._dlt_id, c.oracle_id, c.name,
+         list(s.tag ORDER BY s.list_priority) AS missing
+  FROM cmd c, sections s
+  WHERE NOT EXISTS (SELECT 1 FROM tagged_list_rows t
+                    WHERE t.parent_id = c._dlt_id AND t.list_priority = s.list_priority)
+  GROUP BY ALL
+)
+SELECT * FROM missing"""
+
+MULTI_LIST_CARDS_SQL = f"""WITH {SECTIONS_CTE.strip()},
+per AS (SELECT DISTINCT commander_oracle_id, card_name, list_priority, recommendation_type
+        FROM recs WHERE card_name IS NOT NULL)
+SELECT commander_oracle_id, card_name, list(recommendation_type ORDER BY list_priority)
+         AS lists,
+       CAST(count(*) AS INTEGER) AS n_lists
+FROM per GROUP BY ALL HAVING count(*) >= 2"""
+
+RATE_ANOMALIES_SQL = f"""WITH {SECTIONS_CTE.strip()}
+SELECT commander_oracle_id, card_name, recommendation_type, num_decks, potential_decks,
+       CASE WHEN num_decks IS NULL OR potential_decks IS NULL THEN 'missing_count'
+            WHEN potential_decks <= 0 THEN 'no_denominator'
+            WHEN num_decks > potential_decks THEN 'rate_above_one' END AS issue
+FROM recs
+WHERE num_decks IS NULL OR potential_decks IS NULL OR potential_decks <= 0
+   OR num_decks > potential_decks"""
+
+# --- enrichment from the call log -----------------------------------------
+
+CALL_OUTCOMES_CTE = """
+calls AS (SELECT DISTINCT * EXCLUDE (requested_at, logged_at),
+                 requested_at, logged_at FROM api_calls),
+ordered AS (
+  SELECT *, row_number() OVER (PARTITION BY card_name, method
+                               ORDER BY attempt, requested_at, call_id) AS pos
+  FROM calls
+),
+wins AS (
+  SELECT card_name, method,
+         min(pos) FILTER (WHERE http_status = 200 AND attempt <= 3) AS win_pos,
+         max(attempt) AS max_attempt
+  FROM ordered GROUP BY ALL
+),
+outcomes AS (
+  SELECT w.card_name, w.method,
+         CAST(coalesce(c.attempt, least(w.max_attempt, 3)) AS INTEGER) AS attempts_used,
+         w.win_pos IS NOT NULL AS succeeded, c.body,
+         coalesce((SELECT list(o.http_status ORDER BY o.pos) FROM ordered o
+                   WHERE o.card_name = w.card_name AND o.method = w.method
+                     AND (w.win_pos IS NULL OR o.pos < w.win_pos)), [])
+           AS failed_statuses
+  FROM wins w
+  LEFT JOIN ordered c
+    ON c.card_name = w.card_name AND c.method = w.method AND c.pos = w.win_pos
+)"""
+
+ENRICH_WITH_RETRY_SQL = f"WITH {CALL_OUTCOMES_CTE.strip()} SELECT * FROM outcomes"
+
+FAILED_ENRICHMENTS_SQL = f"""WITH {CATALOG_CTE.strip()}, {CALL_OUTCOMES_CTE.strip()},
+methods(method) AS (
+  VALUES ('get_commander_data'), ('get_new_cards'), ('get_high_synergy_cards'),
+         ('get_top_cards'), ('get_top_creatures'), ('get_top_instants'),
+         ('get_top_sorceries'), ('get_top_enchantments'), ('get_top_artifacts'),
+         ('get_top_mana_artifacts'), ('get_top_planeswalkers'), ('get_top_utility_lands'),
+         ('get_top_lands')
+),
+names AS (SELECT DISTINCT name FROM catalog WHERE card_details.commander)
+SELECT n.name AS card_name, m.method,
+       CASE WHEN o.card_name IS NULL THEN 'not_called' ELSE 'exhausted' END AS reason,
+       CAST(coalesce(o.attempts_used, 0) AS INTEGER) AS attempts
+FROM names n CROSS JOIN methods m
+LEFT JOIN outcomes o ON o.card_name = n.name AND o.method = m.method
+WHERE o.card_name IS NULL OR NOT o.succeeded"""
+
+ENRICH_ROWS_SQL = f"""WITH {CATALOG_CTE.strip()}, {CALL_OUTCOMES_CTE.strip()},
+ok AS (SELECT card_name, method, body FROM outcomes WHERE succeeded)
+SELECT k.oracle_id, k.scryfall_id, k.name, k.edhrec_rank,
+       (SELECT body FROM ok WHERE card_name = k.name AND method = 'get_commander_data')
+         AS commander_data,
+       (SELECT body FROM ok WHERE card_name = k.name AND method = 'get_new_cards') AS new_cards,
+       (SELECT body FROM ok WHERE card_name = k.name AND method = 'get_high_synergy_cards')
+         AS high_synergy_cards,
+       (SELECT body FROM ok WHERE card_name = k.name AND method = 'get_top_cards') AS top_cards,
+       (SELECT body FROM ok WHERE card_name = k.name AND method = 'get_top_creatures')
+         AS top_creatures,
+       (SELECT body FROM ok WHERE card_name = k.name AND method = 'get_top_instants')
+         AS top_instants,
+       (SELECT body FROM ok WHERE card_name = k.name AND method = 'get_top_sorceries')
+         AS top_sorceries,
+       (SELECT body FROM ok WHERE card_name = k.name AND method = 'get_top_enchantments')
+         AS top_enchantments,
+       (SELECT body FROM ok WHERE card_name = k.name AND method = 'get_top_artifacts')
+         AS top_artifacts,
+       (SELECT body FROM ok WHERE card_name = k.name AND method = 'get_top_mana_artifacts')
+         AS top_mana_artifacts,
+       (SELECT body FROM ok WHERE card_name = k.name AND method = 'get_top_planeswalkers')
+         AS top_planeswalkers,
+       (SELECT body FROM ok WHERE card_name = k.name AND method = 'get_top_utility_lands')
+         AS top_utility_lands,
+       (SELECT body FROM ok WHERE card_name = k.name AND method = 'get_top_lands')
+         AS top_lands
+FROM catalog k WHERE k.card_details.commander"""
+
+CALL_LOG_REPORT_SQL = """
+WITH calls AS (SELECT DISTINCT * EXCLUDE (requested_at, logged_at),
+                      requested_at, logged_at FROM api_calls),
+per AS (
+  SELECT method, count(*) AS attempts,
+         count(*) FILTER (WHERE http_status <> 200) AS failed,
+         count(DISTINCT card_name) FILTER (WHERE attempt > 1) AS retried_calls,
+         count(DISTINCT card_name) FILTER (WHERE http_status = 200) AS answered
+  FROM calls GROUP BY method
+),
+st AS (SELECT method, http_status, count(*) AS n FROM calls GROUP BY ALL),
+maps AS (SELECT method, map_from_entries(list((http_status, n))) AS by_status
+         FROM st GROUP BY method)
+SELECT p.method, p.attempts, p.failed, p.retried_calls, p.answered, m.by_status
+FROM per p JOIN maps m USING (method)"""
