@@ -16,13 +16,17 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from deckmart.functions import json_array_text, stable_id
 from deckmart.operators.catalog import is_commander
-from deckmart.schemas import API_METHODS, ENRICHED_COLUMNS, LIST_METHODS, LIST_REPLY
+from deckmart.schemas import API_METHODS, ENRICHED_COLUMNS, LIST_ELEMENT_TEXT, LIST_METHODS
 
 MAX_ATTEMPTS = 3
 OK_STATUS = 200
+FAILFAST = {"mode": "FAILFAST"}
+REPLY_SECTIONS = T.MapType(T.StringType(), T.StringType())
+SECTION_ITEMS = T.ArrayType(LIST_ELEMENT_TEXT)
 
 
 def distinct_calls(api_calls: DataFrame) -> DataFrame:
@@ -141,14 +145,18 @@ def unnest_children(outcomes: DataFrame) -> DataFrame:
     mode, so a reply that is not a JSON object fails the job; numbers quoted
     as text are read as numbers.  ``row_id`` is a hash of the child key.
     """
+    # Decode in two steps - header to raw section text, then each section as
+    # an array of elements - so the optimizer's pruning of unused JSON fields
+    # never has to rewrite a map-of-structs schema.
     replies = (outcomes.where(F.col("succeeded") & F.col("method").isin(LIST_METHODS))
                .select("card_name",
                        F.regexp_replace("method", "^get_", "").alias("list_field"),
-                       F.from_json("body", LIST_REPLY, {"mode": "FAILFAST"}).alias("reply")))
+                       F.from_json("body", REPLY_SECTIONS, FAILFAST).alias("reply")))
     sections = replies.select("card_name", "list_field",
-                              F.explode("reply").alias("section_header", "items"))
+                              F.explode("reply").alias("section_header", "section"))
     rows = sections.select("card_name", "list_field", "section_header",
-                           F.posexplode("items").alias("list_idx", "e"))
+                           F.posexplode(F.from_json("section", SECTION_ITEMS, FAILFAST))
+                           .alias("list_idx", "e"))
     return rows.select(
         "card_name", "list_field", "section_header",
         F.col("list_idx").cast("bigint").alias("list_idx"),
