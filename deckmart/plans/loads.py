@@ -265,3 +265,48 @@ def replace_table(spark: SparkSession, root: str, name: str, new_rows: DataFrame
     store = TableStore(spark, root)
     store.replace({name: new_rows})
     return store.read(name)
+
+
+# -- marts from loaded namespaces ---------------------------------------------
+
+def marts_from_namespaces(spark: SparkSession, catalog_root: str, enrichment_root: str,
+                          marts_root: str) -> DataFrame:
+    """Build both marts from the loaded catalog and enrichment namespaces.
+
+    Reads ``oracle_cards`` from the catalog namespace and ``commanders`` plus
+    its child tables from the enrichment namespace (one query over both),
+    stacks the twelve known child tables, and replaces both marts.  Returns
+    ``(mart, rows)``.
+    """
+    cat = TableStore(spark, catalog_root).read("oracle_cards")
+    ns = TableStore(spark, enrichment_root)
+    names = ns.list_tables()
+    commanders = ns.read("commanders").select(F.col("_row_id").alias("_dlt_id"),
+                                              "oracle_id", "name")
+    children = {n: ns.read(n) for n in names if n != "commanders"}
+    tagged = list_ops.stack_child_tables(spark, children)
+    store = TableStore(spark, marts_root)
+    recs_rows = tagged.join(recs.commander_keys(commanders), "parent_id", "inner").select(
+        "commander_oracle_id", "commander_name", "card_name", "card_slug", "num_decks",
+        "potential_decks", recs.inclusion_rate().alias("inclusion_rate"), "synergy_score",
+        "cmc", "type_line", "recommendation_type", "list_priority", "list_idx")
+    card = recs.order_card_recommendations(
+        recs.best_row_per_card(recs_rows).join(recs.catalog_by_name(cat), "card_name", "left")
+        .select(*recs.CARD_RECOMMENDATIONS))
+    groups = (recs.stg_commanders(commanders, cat)
+              .select("oracle_id", F.col("name").alias("commander_name"), "mana_cost", "cmc",
+                      "type_line", "oracle_text", "rarity", "edhrec_rank", "set_name")
+              .distinct())
+    stats = recs.commander_stats(recs_rows)
+    commander = recs.order_commander_recommendations(
+        groups.join(stats, "oracle_id", "left").select(
+            *recs.COMMANDER_GROUP,
+            F.coalesce("num_recommended_cards", F.lit(0)).cast("bigint")
+            .alias("num_recommended_cards"),
+            F.coalesce("num_high_synergy_cards", F.lit(0)).cast("bigint")
+            .alias("num_high_synergy_cards"),
+            "avg_synergy_score"))
+    written = store.replace({"card_recommendations": card,
+                             "commander_recommendations": commander})
+    return spark.createDataFrame([(v.table_name, v.rows) for v in written],
+                                 "mart string, rows bigint")

@@ -128,3 +128,16 @@ def test_list_child_tables_sorted(spark, sf001):
     names = [r.table_name for r in loads.list_child_tables(spark, sf001).collect()]
     assert names[0] == "commanders" and names == sorted(names)
     assert "commanders__top_artifacts__utility_artifacts" in names
+
+
+def test_marts_from_loaded_namespaces_equal_refresh(spark, sf001, tmp_path):
+    cat_roots = {"local": str(tmp_path / "cl"), "cloud": str(tmp_path / "cc")}
+    enr_roots = {"local": str(tmp_path / "el"), "cloud": str(tmp_path / "ec")}
+    loads.load_catalog(spark, sf001, roots=cat_roots)
+    loads.load_enriched(spark, sf001, roots=enr_roots, destination="local")
+    out = {r.mart: r.rows for r in loads.marts_from_namespaces(
+        spark, cat_roots["local"], enr_roots["local"], str(tmp_path / "m")).collect()}
+    card = TableStore(spark, str(tmp_path / "m")).read("card_recommendations")
+    refreshed = loads.refresh_all(spark, sf001, str(tmp_path / "refresh"))
+    assert out["card_recommendations"] == refreshed.count()
+    assert rows(card) == rows(refreshed)
