@@ -121,8 +121,18 @@ def order_card_recommendations(df: DataFrame) -> DataFrame:
 
 
 def card_recommendations_unordered(commanders: DataFrame, entries: DataFrame,
-                                   cat: DataFrame) -> DataFrame:
-    """The card mart without its final sort (for writers and further filters)."""
+                                   cat: DataFrame,
+                                   commander_ids: DataFrame | None = None) -> DataFrame:
+    """The card mart without its final sort (for writers and further filters).
+
+    ``commander_ids`` (a frame with ``oracle_id``) limits the mart to those
+    commanders before any list row is joined; a mart row belongs to exactly
+    one commander key, so the kept rows are the same as filtering the full
+    mart.
+    """
+    if commander_ids is not None:
+        commanders = commanders.join(commander_ids.select("oracle_id").distinct(),
+                                     "oracle_id", "left_semi")
     best = best_row_per_card(commander_card_recs_ranked(commanders, entries))
     return (best.join(catalog_by_name(cat), "card_name", "left")
             .select(*CARD_RECOMMENDATIONS))
@@ -185,12 +195,23 @@ def commander_stats(recs: DataFrame) -> DataFrame:
 
 
 def commander_recommendations_unordered(commanders: DataFrame, entries: DataFrame,
-                                        cat: DataFrame) -> DataFrame:
-    """The commander mart without its final sort."""
+                                        cat: DataFrame,
+                                        group_filter: Column | None = None) -> DataFrame:
+    """The commander mart without its final sort.
+
+    ``group_filter`` (on the nine descriptive columns) is applied to the
+    commander groups *before* any list row is read: only list rows of the
+    kept commanders are joined and aggregated, so asking for a handful of
+    commanders never aggregates the whole list table.
+    """
     groups = (stg_commanders(commanders, cat)
               .select("oracle_id", F.col("name").alias("commander_name"), "mana_cost", "cmc",
-                      "type_line", "oracle_text", "rarity", "edhrec_rank", "set_name")
-              .distinct())
+                      "type_line", "oracle_text", "rarity", "edhrec_rank", "set_name"))
+    if group_filter is not None:
+        groups = groups.where(group_filter)
+        commanders = commanders.join(groups.select("oracle_id").distinct(), "oracle_id",
+                                     "left_semi")
+    groups = groups.distinct()
     stats = commander_stats(commander_card_recs(commanders, entries))
     return (groups.join(stats, "oracle_id", "left")
             .select(*COMMANDER_GROUP,

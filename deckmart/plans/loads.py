@@ -237,19 +237,40 @@ def stage_enrichment_namespace(spark: SparkSession, source_dir: str,
     return TableStore(spark, root)
 
 
+def enrichment_table_names(spark: SparkSession, source_dir: str) -> list[str]:
+    """Table names a load of these tables produces: ``commanders`` plus one per section.
+
+    One distinct aggregate over (field, header); the data is not copied.
+    """
+    names = (tables.list_entries(spark, source_dir)
+             .select(child_table_name("list_field", "section_header").alias("t"))
+             .distinct().collect())  # one row per child table
+    return sorted({"commanders"} | {r.t for r in names})
+
+
 def list_child_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Tables of the enrichment namespace, in name order."""
-    names = stage_enrichment_namespace(spark, source_dir).list_tables()
+    """Tables of the enrichment namespace, in name order (code points).
+
+    For a namespace already published, :meth:`TableStore.list_tables` lists
+    its committed tables the same way.
+    """
+    names = enrichment_table_names(spark, source_dir)
     return spark.createDataFrame([(n,) for n in names], "table_name string") \
         .orderBy("table_name")
 
 
 def describe_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every column and type of every table of the enrichment namespace."""
-    store = stage_enrichment_namespace(spark, source_dir)
+    """Every column and type of every table of the enrichment namespace.
+
+    The root table has the commanders' columns; each child table has the
+    list-entry columns.  Schemas come from the Parquet footers, not the data.
+    """
+    root_schema = tables.commanders(spark, source_dir).schema
+    child_schema = tables.list_entries(spark, source_dir).schema
     rows = []
-    for name in store.list_tables():
-        for pos, field in enumerate(store.read(name).schema.fields):
+    for name in enrichment_table_names(spark, source_dir):
+        schema = root_schema if name == "commanders" else child_schema
+        for pos, field in enumerate(schema.fields):
             rows.append((name, pos, field.name, field.dataType.simpleString(),
                          field.nullable))
     return spark.createDataFrame(rows, "table_name string, position int, column_name string, "

@@ -43,10 +43,16 @@ def cards_for_commander(spark: SparkSession, source_dir: str,
     commanders, entries, cat = _inputs(spark, source_dir)
     name = F.lit(commander_name) if commander_name is not None \
         else most_listed_commander(commanders, entries)
-    mart = recs.card_recommendations_unordered(commanders, entries, cat)
+    mart = recs.card_recommendations_unordered(commanders, entries, cat,
+                                               _ids_named(commanders, name))
     return recs.order_card_recommendations(mart.where(F.col("commander_name") == name))
 
 
+def _ids_named(commanders: DataFrame, name: Column) -> DataFrame:
+    """Keys of the commanders with this exact name (the only keys whose mart rows can match)."""
+    return commanders.where(F.col("name") == name).select("oracle_id")
+
+
 def new_cards_for_commander(spark: SparkSession, source_dir: str,
                             commander_name: str | None = None) -> DataFrame:
     """``cards_for_commander`` rows whose card is in the commander's new-card list.
@@ -57,9 +63,11 @@ def new_cards_for_commander(spark: SparkSession, source_dir: str,
     commanders, entries, cat = _inputs(spark, source_dir)
     name = F.lit(commander_name) if commander_name is not None \
         else most_listed_commander(commanders, entries)
-    mart = recs.card_recommendations_unordered(commanders, entries, cat) \
+    ids = _ids_named(commanders, name)
+    mart = recs.card_recommendations_unordered(commanders, entries, cat, ids) \
         .where(F.col("commander_name") == name)
-    new = (recs.commander_card_recs(commanders, entries)
+    chosen = commanders.join(ids.distinct(), "oracle_id", "left_semi")
+    new = (recs.commander_card_recs(chosen, entries)
            .where(F.col("recommendation_type") == NEW_CARD_TAG)
            .select(F.col("commander_oracle_id").alias("n_cid"),
                    F.col("card_name").alias("n_card")).distinct())
@@ -71,16 +79,21 @@ def new_cards_for_commander(spark: SparkSession, source_dir: str,
 def commanders_by_mana_symbol(spark: SparkSession, source_dir: str,
                               symbols: Sequence[str] = ("{G}",)) -> DataFrame:
     """Commander-mart rows whose mana cost holds every given symbol."""
-    mart = recs.commander_recommendations_unordered(*_inputs(spark, source_dir))
-    return recs.order_commander_recommendations(
-        mart.where(contains_all("mana_cost", list(symbols))))
+    mart = recs.commander_recommendations_unordered(
+        *_inputs(spark, source_dir), group_filter=contains_all("mana_cost", list(symbols)))
+    return recs.order_commander_recommendations(mart)
 
 
 def commanders_by_type(spark: SparkSession, source_dir: str, text: str = "Elf") -> DataFrame:
     """Commander-mart rows whose type line holds ``text`` (case-sensitive)."""
-    mart = recs.commander_recommendations_unordered(*_inputs(spark, source_dir))
-    return recs.order_commander_recommendations(
-        mart.where(F.coalesce(F.col("type_line").contains(text), F.lit(False))))
+    mart = recs.commander_recommendations_unordered(
+        *_inputs(spark, source_dir), group_filter=_type_has(text))
+    return recs.order_commander_recommendations(mart)
+
+
+def _type_has(text: str) -> Column:
+    """``type_line`` holds ``text`` exactly (case-sensitive); a null type line never matches."""
+    return F.coalesce(F.col("type_line").contains(text), F.lit(False))
 
 
 def find_commanders(spark: SparkSession, source_dir: str,
@@ -91,11 +104,11 @@ def find_commanders(spark: SparkSession, source_dir: str,
     ``orderBy().limit(k)`` is a distributed top-k (each partition keeps its
     best ``k``); the final numbering runs over those ``k`` rows only.
     """
-    mart = recs.commander_recommendations_unordered(*_inputs(spark, source_dir))
+    mart = recs.commander_recommendations_unordered(
+        *_inputs(spark, source_dir),
+        group_filter=contains_all("mana_cost", list(symbols)) & _type_has(text))
     order = [F.asc_nulls_last("edhrec_rank"), F.asc("oracle_id"), F.asc("commander_name")]
-    picked = (mart.where(contains_all("mana_cost", list(symbols))
-                         & F.coalesce(F.col("type_line").contains(text), F.lit(False)))
-              .orderBy(*order).limit(k))
+    picked = mart.orderBy(*order).limit(k)
     return picked.select(F.row_number().over(Window.orderBy(*order)).alias("position"),
                          *mart.columns).orderBy("position")
 
@@ -109,6 +122,6 @@ def color_filtered_card_recs(spark: SparkSession, source_dir: str,
     chosen = (recs.stg_commanders(commanders, cat)
               .where(contains_all("mana_cost", list(symbols)))
               .select(F.col("oracle_id").alias("commander_oracle_id")).distinct())
-    mart = recs.card_recommendations_unordered(commanders, entries, cat)
-    return recs.order_card_recommendations(
-        mart.join(chosen, "commander_oracle_id", "left_semi"))
+    mart = recs.card_recommendations_unordered(
+        commanders, entries, cat, chosen.select(F.col("commander_oracle_id").alias("oracle_id")))
+    return recs.order_card_recommendations(mart)

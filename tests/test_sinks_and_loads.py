@@ -141,3 +141,11 @@ def test_marts_from_loaded_namespaces_equal_refresh(spark, sf001, tmp_path):
     refreshed = loads.refresh_all(spark, sf001, str(tmp_path / "refresh"))
     assert out["card_recommendations"] == refreshed.count()
     assert rows(card) == rows(refreshed)
+
+
+def test_listed_names_equal_published_namespace(spark, sf001, tmp_path):
+    store = loads.stage_enrichment_namespace(spark, sf001, str(tmp_path / "ns"))
+    listed = [r.table_name for r in loads.list_child_tables(spark, sf001).collect()]
+    assert store.list_tables() == listed
+    described = {r.table_name for r in loads.describe_tables(spark, sf001).collect()}
+    assert described == set(listed)
