@@ -175,6 +175,23 @@ def root_row_id(key: Column | str) -> Column:
     return stable_id(F.lit("root"), key)
 
 
+def parent_ids_by_name(roots: DataFrame) -> DataFrame:
+    """``(card_name, parent_id)``: the root row each commander name's children hang from.
+
+    One row per name - the root with the lowest ``scryfall_id`` - so joining
+    children to it never fans out.
+    """
+    return (roots.where(F.col("name").isNotNull()).groupBy("name")
+            .agg(F.min("scryfall_id").alias("_parent_key"))
+            .select(F.col("name").alias("card_name"),
+                    root_row_id("_parent_key").alias("parent_id")))
+
+
+def with_parent_ids(children: DataFrame, roots: DataFrame) -> DataFrame:
+    """Children with the row id of their root row (null when no root has the name)."""
+    return children.join(parent_ids_by_name(roots), "card_name", "left")
+
+
 def stable_row_ids(roots: DataFrame, children: DataFrame) -> DataFrame:
     """Ids for root and child rows that depend only on their keys.
 
@@ -187,11 +204,7 @@ def stable_row_ids(roots: DataFrame, children: DataFrame) -> DataFrame:
                              F.col("scryfall_id").alias("row_key"),
                              root_row_id("scryfall_id").alias("row_id"),
                              F.lit(None).cast("string").alias("parent_id"))
-    parents = (roots.where(F.col("name").isNotNull()).groupBy("name")
-               .agg(F.min("scryfall_id").alias("_parent_key"))
-               .select(F.col("name").alias("card_name"),
-                       root_row_id("_parent_key").alias("parent_id")))
-    child_rows = (children.join(parents, "card_name", "left")
+    child_rows = (with_parent_ids(children, roots)
                   .select(F.lit("child").alias("kind"),
                           json_array_text("card_name", "list_field", "section_header",
                                           "list_idx").alias("row_key"),

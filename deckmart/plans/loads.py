@@ -107,11 +107,9 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None) -
 def enrichment_tables(roots: DataFrame, children: DataFrame,
                       load_id: str) -> tuple[DataFrame, DataFrame]:
     """The root table and the child rows (tagged with their child table) of a load."""
-    ids = enr.stable_row_ids(roots, children)
     root = (roots.withColumn("_load_id", F.lit(load_id))
             .withColumn("_row_id", enr.root_row_id("scryfall_id")))
-    parents = ids.where(F.col("kind") == "child").select("row_id", "parent_id")
-    kids = (children.join(parents, "row_id", "left")
+    kids = (enr.with_parent_ids(children, roots)
             .select(F.col("row_id").alias("_row_id"), F.col("parent_id").alias("_parent_id"),
                     F.col("list_idx").alias("_list_idx"), "card_name", "list_field",
                     "section_header", "name", "sanitized", "num_decks", "potential_decks",

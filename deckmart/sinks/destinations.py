@@ -48,8 +48,7 @@ def publish_namespace(spark: SparkSession, roots: dict[str, str], order: Sequenc
         staged: list[TableVersion] = []
         for name, df in tables.items():
             src = df if i == 0 else spark.read.parquet(first_paths[name].path)
-            path = store.stage(name, src, version)
-            rows = spark.read.parquet(path).count()
+            path, rows = store.stage(name, src, version)
             staged.append(TableVersion(name, version, path, None, rows))
         if children is not None:
             path = f"{store.root}/_children/{version}"

@@ -25,7 +25,7 @@ import time
 import uuid
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 # Partition column of a dataset that holds several child tables.
@@ -59,12 +59,18 @@ class TableStore:
     # -- writing -----------------------------------------------------------
 
     def stage(self, name: str, df: DataFrame, version: str,
-              sort_within: list[str] | None = None) -> str:
-        """Write ``df`` as a new, not yet visible version of table ``name``."""
+              sort_within: list[str] | None = None) -> tuple[str, int]:
+        """Write ``df`` as a new, not yet visible version of table ``name``.
+
+        Returns the folder and the number of rows written, counted by an
+        observation during the write (no second pass over the data).
+        """
         path = f"{self.root}/{name}/{version}"
+        seen = Observation(f"rows-{name}-{version}")
         writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
-        writer_df.write.mode("errorifexists").parquet(path)
-        return path
+        writer_df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists") \
+            .parquet(path)
+        return path, int(seen.get.get("n", 0))
 
     def commit(self, versions: list[TableVersion], snapshot: bool = False) -> None:
         """Make the staged versions visible in one step.
@@ -84,8 +90,7 @@ class TableStore:
         version = new_version()
         staged = []
         for name, df in tables.items():
-            path = self.stage(name, df, version, (sort_within or {}).get(name))
-            rows = self.spark.read.parquet(path).count()
+            path, rows = self.stage(name, df, version, (sort_within or {}).get(name))
             staged.append(TableVersion(name, version, path, None, rows))
         self.commit(staged, snapshot=snapshot)
         return staged
