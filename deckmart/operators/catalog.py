@@ -110,8 +110,7 @@ def repeated_bulk_rows(bulk: DataFrame) -> DataFrame:
 
 def catalog_key_check(cat: DataFrame) -> DataFrame:
     """Catalog keys that are null or held by several rows (nulls form one group)."""
-    return (cat.groupBy("oracle_id").agg(F.count(F.lit(1)).alias("n"))
-            .where(F.col("oracle_id").isNull() | (F.col("n") > 1)))
+    return primary_key_check(cat, ["oracle_id"])
 
 
 def catalog_name_collisions(cat: DataFrame) -> DataFrame:
@@ -145,3 +144,17 @@ def unenriched_commanders(cat: DataFrame, commanders: DataFrame) -> DataFrame:
     loaded = commanders.select("oracle_id").where(F.col("oracle_id").isNotNull())
     return filter_commanders(cat).join(loaded, "oracle_id", "left_anti") \
         .select("oracle_id", "scryfall_id", "name")
+
+
+def primary_key_check(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Key values that are null or held by more than one row, with their row counts.
+
+    Nulls in a key column group together.  A partial aggregate, so a heavily
+    repeated key costs one shuffled record per input partition.
+    """
+    has_null = None
+    for k in keys:
+        term = F.col(k).isNull()
+        has_null = term if has_null is None else (has_null | term)
+    return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+            .where(has_null | (F.col("n") > 1)))

@@ -95,3 +95,34 @@ def infer_commander_data_schema(commanders: DataFrame) -> DataFrame:
                  F.count_distinct("_dlt_id").alias("rows_with_path"))
             .select("path", "types", "rows_with_path",
                     unparsed.scalar().cast("bigint").alias("unparsed")))
+
+
+def flatten_struct_columns(df: DataFrame, separator: str = "__") -> DataFrame:
+    """Replace nested struct columns by their leaf fields named ``parent__child``.
+
+    Walks the schema on the driver (no data is read) and emits one ``select``
+    of aliased leaf fields, so it costs nothing at run time.  Two leaves that
+    would get the same name raise instead of silently merging.
+    """
+    leaves: list = []
+
+    def walk(prefix: list[str], dtype: T.DataType) -> None:
+        if isinstance(dtype, T.StructType):
+            for field in dtype.fields:
+                walk(prefix + [field.name], field.dataType)
+        else:
+            leaves.append(prefix)
+
+    for field in df.schema.fields:
+        walk([field.name], field.dataType)
+    names = [separator.join(p) for p in leaves]
+    if len(set(names)) != len(names):
+        dup = sorted({n for n in names if names.count(n) > 1})
+        raise ValueError(f"flattened column names collide: {dup}")
+    cols = []
+    for path, name in zip(leaves, names):
+        col = F.col(f"`{path[0]}`")
+        for part in path[1:]:
+            col = col.getField(part)
+        cols.append(col.alias(name))
+    return df.select(*cols)
