@@ -57,11 +57,17 @@ def filter_paper(bulk: DataFrame) -> DataFrame:
 
 
 def catalog(bulk: DataFrame) -> DataFrame:
-    """The catalog table: legal, paper, distinct rows; 36 fields plus ``card_details``."""
+    """The catalog table: legal, paper, distinct rows; 36 fields plus ``card_details``.
+
+    Exact repeats are removed with ``distinct`` on the kept columns (no map
+    or array column remains after the filters), which plans as a hash
+    aggregate with a map-side step; ``dropDuplicates`` on the print id would
+    carry every column through a sort-based ``first`` aggregate instead.
+    """
     kept = bulk.where(is_commander_legal() & is_paper())
-    return (distinct_bulk_rows(kept.select(*CATALOG_FIELDS, "card_details"))
-            .select(*[F.col(c).alias("scryfall_id") if c == "id" else F.col(c)
-                      for c in CATALOG_FIELDS], "card_details"))
+    return (kept.select(*[F.col(c).alias("scryfall_id") if c == "id" else F.col(c)
+                          for c in CATALOG_FIELDS], "card_details")
+            .distinct())
 
 
 def filter_commanders(cat: DataFrame) -> DataFrame:

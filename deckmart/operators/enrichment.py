@@ -138,6 +138,13 @@ def enrich_rows(cat: DataFrame, api_calls: DataFrame,
                     *[F.col(f"{c}.body").alias(c) for c in ENRICHED_COLUMNS]))
 
 
+def whole_number(text: Column) -> Column:
+    """A count given as JSON text (``12``, ``"12"`` or ``12.0``) as bigint; else null."""
+    as_double = text.try_cast("double")
+    return F.coalesce(text.try_cast("bigint"),
+                      F.when(as_double == F.floor(as_double), as_double.try_cast("bigint")))
+
+
 def unnest_children(outcomes: DataFrame) -> DataFrame:
     """One row per element of each section of each chosen list reply.
 
@@ -161,8 +168,8 @@ def unnest_children(outcomes: DataFrame) -> DataFrame:
         "card_name", "list_field", "section_header",
         F.col("list_idx").cast("bigint").alias("list_idx"),
         F.col("e.name").alias("name"), F.col("e.sanitized").alias("sanitized"),
-        F.col("e.num_decks").try_cast("bigint").alias("num_decks"),
-        F.col("e.potential_decks").try_cast("bigint").alias("potential_decks"),
+        whole_number(F.col("e.num_decks")).alias("num_decks"),
+        whole_number(F.col("e.potential_decks")).alias("potential_decks"),
         F.col("e.synergy").try_cast("double").alias("synergy"),
         F.col("e.cmc").try_cast("double").alias("cmc"),
         F.col("e.type_line").alias("type_line"),

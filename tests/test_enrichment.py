@@ -104,3 +104,26 @@ def test_approx_counts_within_bound(spark, data_dir):
     assert approx.keys() == exact.keys()
     for k, n in exact.items():
         assert abs(approx[k] - n) <= max(2, 0.05 * n)
+
+
+def test_unnest_reads_numbers_written_as_text(spark):
+    # made-up replies with numbers quoted, written as floats, null and missing
+    body = ('{"Top Cards": [{"name": "A", "num_decks": "12", "potential_decks": 30.0, '
+            '"synergy": "0.25"}, {"name": "B", "num_decks": null, "synergy": 0.5}], '
+            '"Game Changers": []}')
+    outcomes = spark.createDataFrame(
+        [("Aster", "get_top_cards", 1, True, body, [])],
+        "card_name string, method string, attempts_used int, succeeded boolean, "
+        "body string, failed_statuses array<int>")
+    got = sorted((r.name, r.num_decks, r.potential_decks, r.synergy, r.list_idx)
+                 for r in enr.unnest_children(outcomes).collect())
+    assert got == [("A", 12, 30, 0.25, 0), ("B", None, None, 0.5, 1)]
+
+
+def test_unnest_fails_on_non_object_reply(spark):
+    outcomes = spark.createDataFrame(
+        [("Aster", "get_top_cards", 1, True, "[1, 2]", [])],
+        "card_name string, method string, attempts_used int, succeeded boolean, "
+        "body string, failed_statuses array<int>")
+    with pytest.raises(Exception):
+        enr.unnest_children(outcomes).collect()
