@@ -62,7 +62,6 @@ LIST_ELEMENT_TEXT = T.StructType([
     T.StructField("num_decks", S), T.StructField("potential_decks", S),
     T.StructField("synergy", S), T.StructField("cmc", S), T.StructField("type_line", S),
 ])
-LIST_REPLY = T.MapType(S, T.ArrayType(LIST_ELEMENT_TEXT))
 
 MANIFEST_ENTRY = T.StructType([
     T.StructField("object", S), T.StructField("id", S), T.StructField("type", S),
