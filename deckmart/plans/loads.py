@@ -142,9 +142,22 @@ def load_enriched(spark: SparkSession, source_dir: str, roots: dict[str, str] |
                                  "table_name string, rows bigint")
 
 
+def stage_frame(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the shared checkpoint root and read it back.
+
+    Used where one intermediate feeds several outputs: it is computed once,
+    and the lineage of everything downstream starts at the written copy, so a
+    lost executor re-reads files instead of recomputing the whole chain.
+    """
+    path = f"{scratch_dir(spark, purpose)}/data"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
+
+
 def _publish_enrichment(spark, source_dir, roots, order, load_id=None, outcomes=None):
     calls = tables.api_calls(spark, source_dir)
-    outcomes = outcomes if outcomes is not None else enr.enrich_with_retry(calls)
+    if outcomes is None:
+        outcomes = stage_frame(spark, enr.enrich_with_retry(calls), "call-outcomes")
     cat = cat_ops.catalog(tables.bulk_cards(spark, source_dir))
     root_rows = enr.enrich_rows(cat, calls, outcomes)
     children = enr.unnest_children(outcomes)
@@ -180,7 +193,7 @@ def refresh_all(spark: SparkSession, source_dir: str, root: str | None = None) -
     manifests.latest_bulk_uri(tables.card_manifests(spark, source_dir)).collect()
     base = root or scratch_dir(spark, "refresh")
     calls = tables.api_calls(spark, source_dir)
-    outcomes = enr.enrich_with_retry(calls)
+    outcomes = stage_frame(spark, enr.enrich_with_retry(calls), "call-outcomes")
     cat = cat_ops.catalog(read_bulk_declared(spark, source_dir))
     root_rows = enr.enrich_rows(cat, calls, outcomes)
     children = enr.unnest_children(outcomes)
