@@ -30,8 +30,14 @@ SECTION_ITEMS = T.ArrayType(LIST_ELEMENT_TEXT)
 
 
 def distinct_calls(api_calls: DataFrame) -> DataFrame:
-    """The call log with repeated deliveries removed (rows sharing ``call_id`` are copies)."""
-    return api_calls.dropDuplicates(["call_id"])
+    """The call log with repeated deliveries removed.
+
+    Rows sharing a ``call_id`` are copies, so ``distinct`` over the selected
+    columns removes exactly the repeats; it plans as a hash aggregate with a
+    map-side step, so a delivery repeated many times is reduced before the
+    shuffle.
+    """
+    return api_calls.distinct()
 
 
 def _order_key(prefix: str = "") -> Column:

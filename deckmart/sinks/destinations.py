@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from deckmart.sinks.table_store import CHILD_PARTITION, TableStore, TableVersion, new_version
 
@@ -50,19 +51,23 @@ def publish_namespace(spark: SparkSession, roots: dict[str, str], order: Sequenc
             src = df if i == 0 else spark.read.parquet(first_paths[name].path)
             path, rows = store.stage(name, src, version)
             staged.append(TableVersion(name, version, path, None, rows))
-        if children is not None:
+        if children is not None and (i == 0 or first_paths["_children"].rows > 0):
             path = f"{store.root}/_children/{version}"
             src = children if i == 0 else spark.read.parquet(first_paths["_children"].path)
-            src.write.mode("errorifexists").partitionBy(CHILD_PARTITION).parquet(path)
-            if i == 0 and check_children is not None:
-                check_children(spark.read.parquet(path))
-            counts = (spark.read.parquet(path).groupBy(CHILD_PARTITION).count()
-                      .collect())  # one row per child table
-            for row in counts:
-                name = row[CHILD_PARTITION]
-                staged.append(TableVersion(name, version, path, name, row["count"]))
+            seen = Observation(f"children-{version}")
+            (src.observe(seen, F.count(F.lit(1)).alias("n"))
+             .write.mode("errorifexists").partitionBy(CHILD_PARTITION).parquet(path))
+            if seen.get.get("n", 0) > 0:
+                if i == 0 and check_children is not None:
+                    check_children(spark.read.parquet(path))
+                counts = (spark.read.parquet(path).groupBy(CHILD_PARTITION).count()
+                          .collect())  # one row per child table
+                for row in counts:
+                    name = row[CHILD_PARTITION]
+                    staged.append(TableVersion(name, version, path, name, row["count"]))
             if i == 0:
-                first_paths["_children"] = TableVersion("_children", version, path, None, 0)
+                first_paths["_children"] = TableVersion("_children", version, path, None,
+                                                        int(seen.get.get("n", 0)))
         if i == 0:
             first_paths.update({v.table_name: v for v in staged if v.part_value is None})
         store.commit(staged, snapshot=True)

@@ -149,3 +149,13 @@ def test_listed_names_equal_published_namespace(spark, sf001, tmp_path):
     assert store.list_tables() == listed
     described = {r.table_name for r in loads.describe_tables(spark, sf001).collect()}
     assert described == set(listed)
+
+
+def test_namespace_without_children(spark, tmp_path):
+    from deckmart.sinks.destinations import publish_namespace
+    roots = {"local": str(tmp_path / "l"), "cloud": str(tmp_path / "c")}
+    kids = spark.range(3).where("id > 10").selectExpr("id", "'t' AS child_table")
+    written = publish_namespace(spark, roots, ["local", "cloud"], {"commanders": spark.range(2)},
+                                children=kids)
+    assert [v.table_name for v in written["cloud"]] == ["commanders"]
+    assert TableStore(spark, roots["cloud"]).list_tables() == ["commanders"]
