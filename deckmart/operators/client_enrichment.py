@@ -25,6 +25,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from deckmart.operators.catalog import is_commander
@@ -96,3 +97,22 @@ def enrich_commanders_with_client(cat: DataFrame, client_factory: Callable[[], o
     commanders = cat.where(is_commander()).select("oracle_id", "scryfall_id", "name",
                                                   "edhrec_rank")
     return enrich_with_client(commanders, client_factory, **kwargs)
+
+
+def replies_as_outcomes(enriched: DataFrame, methods: Sequence[str] = API_METHODS,
+                        name_column: str = "name") -> DataFrame:
+    """Reshape client replies to the call-outcome shape (one row per name and method).
+
+    Lets the same unnesting and publishing code serve replies from a live
+    client and replies chosen from a call log.  Each reply counts as a first
+    attempt that succeeded.
+    """
+    pairs = F.array(*[F.struct(F.lit(m).alias("method"), F.col(output_column(m)).alias("body"))
+                      for m in methods])
+    # commanders sharing a name got the same replies; keep one row per (name, method)
+    return (enriched.select(F.col(name_column).alias("card_name"), F.explode(pairs).alias("r"))
+            .select("card_name", F.col("r.method").alias("method"),
+                    F.lit(1).alias("attempts_used"), F.lit(True).alias("succeeded"),
+                    F.col("r.body").alias("body"),
+                    F.array().cast("array<int>").alias("failed_statuses"))
+            .dropDuplicates(["card_name", "method"]))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from deckmart.functions import child_table_name, stable_id
 from deckmart.operators import catalog as cat_ops
+from deckmart.operators import client_enrichment as client
 from deckmart.operators import enrichment as enr
 from deckmart.operators import lists as list_ops
 from deckmart.operators import recommendations as recs
@@ -128,15 +129,20 @@ def fail_on_header_collisions(children: DataFrame) -> None:
 
 
 def load_enriched(spark: SparkSession, source_dir: str, roots: dict[str, str] | None = None,
-                  destination: str = "both", load_id: str | None = None) -> DataFrame:
+                  destination: str = "both", load_id: str | None = None,
+                  client_factory=None, partitions: int | None = None) -> DataFrame:
     """Enrich every catalog commander and replace ``commanders`` and its child tables.
 
+    Replies come from the call log in ``source_dir``, or, when
+    ``client_factory`` is given, from a live client called once per
+    commander and method (``partitions`` bounds the concurrent clients).
     Returns one row per written table of the first destination:
     ``(table_name, rows)``.
     """
     order = resolve_destinations(destination)
     roots = _roots(spark, roots, "enrichment")
-    written = _publish_enrichment(spark, source_dir, roots, order, load_id)
+    written = _publish_enrichment(spark, source_dir, roots, order, load_id,
+                                  client_factory=client_factory, partitions=partitions)
     first = written[order[0]]
     return spark.createDataFrame([(v.table_name, v.rows) for v in first],
                                  "table_name string, rows bigint")
@@ -154,12 +160,19 @@ def stage_frame(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def _publish_enrichment(spark, source_dir, roots, order, load_id=None, outcomes=None):
-    calls = tables.api_calls(spark, source_dir)
-    if outcomes is None:
-        outcomes = stage_frame(spark, enr.enrich_with_retry(calls), "call-outcomes")
+def _publish_enrichment(spark, source_dir, roots, order, load_id=None, outcomes=None,
+                        client_factory=None, partitions=None):
     cat = cat_ops.catalog(tables.bulk_cards(spark, source_dir))
-    root_rows = enr.enrich_rows(cat, calls, outcomes)
+    if client_factory is not None:
+        # one pass of client calls, staged before anything reads it twice
+        root_rows = stage_frame(spark, client.enrich_commanders_with_client(
+            cat, client_factory, partitions=partitions), "client-replies")
+        outcomes = client.replies_as_outcomes(root_rows)
+    else:
+        calls = tables.api_calls(spark, source_dir)
+        if outcomes is None:
+            outcomes = stage_frame(spark, enr.enrich_with_retry(calls), "call-outcomes")
+        root_rows = enr.enrich_rows(cat, calls, outcomes)
     children = enr.unnest_children(outcomes)
     root, kids = enrichment_tables(root_rows, children, load_id or new_load_id())
     return publish_namespace(spark, roots, order, {"commanders": root}, children=kids,
@@ -167,7 +180,8 @@ def _publish_enrichment(spark, source_dir, roots, order, load_id=None, outcomes=
 
 
 def publish_commanders(spark: SparkSession, source_dir: str, destination: str = "both",
-                       roots: dict[str, str] | None = None) -> DataFrame:
+                       roots: dict[str, str] | None = None, client_factory=None,
+                       partitions: int | None = None) -> DataFrame:
     """Write one enrichment result to ``local``, ``cloud`` or ``both`` (local first).
 
     The destination is validated before anything runs; the enrichment is
@@ -176,7 +190,8 @@ def publish_commanders(spark: SparkSession, source_dir: str, destination: str =
     """
     order = resolve_destinations(destination)
     roots = _roots(spark, roots, "publish")
-    written = _publish_enrichment(spark, source_dir, roots, order)
+    written = _publish_enrichment(spark, source_dir, roots, order,
+                                  client_factory=client_factory, partitions=partitions)
     out = [(dest, next(v.rows for v in written[dest] if v.table_name == "commanders"))
            for dest in order]
     return spark.createDataFrame(out, "destination string, rows bigint")

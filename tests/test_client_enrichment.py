@@ -87,3 +87,42 @@ def test_two_destinations_cost_one_pass(spark, tmp_path):
     assert len(os.listdir(folder)) == 2 * len(API_METHODS)
     row = spark.read.parquet(written["cloud"][0].path).where("name = 'Aster'").first()
     assert '"method": "get_top_lands"' in row.top_lands
+
+
+class ListClient:
+    """Made-up list replies for every method; each call leaves a file to be counted."""
+
+    def __init__(self, folder):
+        self.folder = folder
+
+    def __getattr__(self, method):
+        def call(name):
+            open(os.path.join(self.folder, f"{method}-{uuid.uuid4().hex}"), "w").close()
+            if method == "get_commander_data":
+                return {"header": name}
+            return {"Top Cards": [{"name": f"{name} pick", "sanitized": "pick",
+                                   "num_decks": "3", "potential_decks": 4, "synergy": None}]}
+        return call
+
+
+def test_enrichment_load_through_a_client(spark, tmp_path):
+    from deckmart.plans import loads
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    src = tmp_path / "src"
+    cards = [bulk_card("c1", "Aster", commander=True), bulk_card("c2", "Briar", commander=True),
+             bulk_card("k1", "Ring")]
+    spark.createDataFrame(cards, BULK_CARD).write.parquet(f"{src}/bulk_cards.parquet")
+    folder = str(calls)
+    roots = {"local": str(tmp_path / "l"), "cloud": str(tmp_path / "c")}
+    out = loads.publish_commanders(spark, str(src), "both", roots=roots,
+                                   client_factory=lambda: ListClient(folder), partitions=2)
+    assert [(r.destination, r.rows) for r in out.collect()] == [("local", 2), ("cloud", 2)]
+    assert len(os.listdir(folder)) == 2 * len(API_METHODS)
+    from deckmart.sinks.table_store import TableStore
+    store = TableStore(spark, roots["cloud"])
+    assert store.list_tables() == ["commanders"] + sorted(
+        f"commanders__{m[4:]}__top_cards" for m in API_METHODS if m != "get_commander_data")
+    kids = store.read("commanders__top_cards__top_cards").collect()
+    assert sorted((k.card_name, k.num_decks, k.potential_decks) for k in kids) == \
+        [("Aster", 3, 4), ("Briar", 3, 4)]
