@@ -98,7 +98,8 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None) -
     """Rebuild both recommendation marts from the loaded tables and replace them."""
     commanders = tables.commanders(spark, source_dir)
     entries = tables.list_entries(spark, source_dir)
-    cat = cat_ops.catalog(tables.bulk_cards(spark, source_dir))
+    # both marts read the catalog: de-duplicate the bulk rows once
+    cat = stage_frame(spark, cat_ops.catalog(tables.bulk_cards(spark, source_dir)), "catalog")
     publish_views(commanders, entries, cat)
     return write_marts(spark, commanders, entries, cat, root or scratch_dir(spark, "marts"))
 
