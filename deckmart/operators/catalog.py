@@ -56,6 +56,18 @@ def filter_paper(bulk: DataFrame) -> DataFrame:
     return bulk.where(is_paper()).select("id", "oracle_id", "name")
 
 
+def catalog_rows(bulk: DataFrame) -> DataFrame:
+    """Catalog rows before de-duplication: legal, paper, 36 fields plus ``card_details``.
+
+    Consumers that are insensitive to exact repeats (a ``min`` per name, a
+    ``distinct`` of commander groups) read this directly and skip the
+    de-duplicating shuffle of the whole catalog.
+    """
+    kept = bulk.where(is_commander_legal() & is_paper())
+    return kept.select(*[F.col(c).alias("scryfall_id") if c == "id" else F.col(c)
+                         for c in CATALOG_FIELDS], "card_details")
+
+
 def catalog(bulk: DataFrame) -> DataFrame:
     """The catalog table: legal, paper, distinct rows; 36 fields plus ``card_details``.
 
@@ -64,10 +76,7 @@ def catalog(bulk: DataFrame) -> DataFrame:
     aggregate with a map-side step; ``dropDuplicates`` on the print id would
     carry every column through a sort-based ``first`` aggregate instead.
     """
-    kept = bulk.where(is_commander_legal() & is_paper())
-    return (kept.select(*[F.col(c).alias("scryfall_id") if c == "id" else F.col(c)
-                          for c in CATALOG_FIELDS], "card_details")
-            .distinct())
+    return catalog_rows(bulk).distinct()
 
 
 def filter_commanders(cat: DataFrame) -> DataFrame:

@@ -19,14 +19,23 @@ def commander_card_recs(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def card_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What cards to add to a commander's deck: the card mart, ordered."""
-    cat = cat_ops.catalog(tables.bulk_cards(spark, source_dir))
+    """What cards to add to a commander's deck: the card mart, ordered.
+
+    The catalog lookup keeps one row per name by a ``min``, which exact
+    repeats cannot change, so it reads the catalog rows without the
+    de-duplicating shuffle.
+    """
+    cat = cat_ops.catalog_rows(tables.bulk_cards(spark, source_dir))
     return ops.card_recommendations(*_inputs(spark, source_dir), cat)
 
 
 def commander_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Which commander to build next: the commander mart, ordered."""
-    cat = cat_ops.catalog(tables.bulk_cards(spark, source_dir))
+    """Which commander to build next: the commander mart, ordered.
+
+    Commander groups are distinct rows, so exact catalog repeats cannot
+    change them; the catalog rows are read without de-duplication.
+    """
+    cat = cat_ops.catalog_rows(tables.bulk_cards(spark, source_dir))
     return ops.commander_recommendations(*_inputs(spark, source_dir), cat)
 
 

@@ -16,8 +16,9 @@ NEW_CARD_TAG = "new_card"
 
 
 def _inputs(spark: SparkSession, source_dir: str):
+    # both marts are insensitive to exact catalog repeats (see plans.marts)
     return (tables.commanders(spark, source_dir), tables.list_entries(spark, source_dir),
-            cat_ops.catalog(tables.bulk_cards(spark, source_dir)))
+            cat_ops.catalog_rows(tables.bulk_cards(spark, source_dir)))
 
 
 def most_listed_commander(commanders: DataFrame, entries: DataFrame) -> Column:
