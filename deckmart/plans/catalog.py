@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deckmart.operators import catalog as ops
+from deckmart.session import scratch_dir
+from deckmart.sinks.table_store import TableStore
 from deckmart.sources import tables
 
 
@@ -38,9 +40,22 @@ def stg_oracle_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.stg_oracle_cards(catalog(spark, source_dir))
 
 
-def validate_bulk_cards(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Bulk rows the loader cannot judge, with reasons (see :func:`quarantine_bulk_cards`)."""
-    return ops.validate_bulk_cards(tables.bulk_cards(spark, source_dir))
+QUARANTINE_TABLE = "bulk_cards_quarantine"
+
+
+def validate_bulk_cards(spark: SparkSession, source_dir: str,
+                        quarantine_root: str | None = None) -> DataFrame:
+    """Quarantine the bulk rows the loader cannot judge, with the failed checks.
+
+    The rows are written to the ``bulk_cards_quarantine`` table of the
+    namespace at ``quarantine_root`` (a fresh folder under the shared
+    checkpoint root when not given), replacing its previous content, and the
+    written table is returned.  The catalog load itself is unaffected.
+    """
+    root = quarantine_root or scratch_dir(spark, "quarantine")
+    store = TableStore(spark, root)
+    store.replace({QUARANTINE_TABLE: ops.validate_bulk_cards(tables.bulk_cards(spark, source_dir))})
+    return store.read(QUARANTINE_TABLE)
 
 
 def repeated_bulk_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ given, fresh folders below the session's shared checkpoint folder are used.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -25,6 +26,8 @@ from deckmart.sinks.destinations import publish_namespace, resolve_destinations
 from deckmart.sinks.table_store import CHILD_PARTITION, TableStore
 from deckmart.sources import manifests, tables
 
+LOG = logging.getLogger("deckmart.loads")
+
 CATALOG_COLUMNS = ["scryfall_id" if c == "id" else c for c in CATALOG_FIELDS] + ["card_details"]
 
 
@@ -66,7 +69,8 @@ def load_catalog(spark: SparkSession, source_dir: str, roots: dict[str, str] | N
            .withColumn("_row_id", stable_id("scryfall_id")))
     written = publish_namespace(spark, roots, ["cloud", "local"], {"oracle_cards": cat})
     cards_read = seen.get.get("n", 0)
-    spark.sparkContext.setJobDescription(f"catalog load {load_id}: {cards_read} cards read")
+    LOG.info("catalog load %s: %s cards read, %s cards loaded", load_id, cards_read,
+             written["local"][0].rows)
     local = written["local"][0]
     return spark.read.parquet(local.path).select(*CATALOG_COLUMNS)
 

@@ -15,7 +15,7 @@ Layout below the namespace root::
     <table>/<version>/part-*.parquet     table data, one folder per version
     _commits/part-*.parquet              commit records (version, table, path, ...)
 
-On engines with a transactional table format the same contract is met by its
+On engines with a transactional table format the same guarantee comes from its
 own atomic replace; this store needs nothing beyond Parquet files.
 """
 

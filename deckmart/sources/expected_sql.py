@@ -1,4 +1,4 @@
-"""Independent SQL statements of the manifest queries (see operators.reference_sql)."""
+"""Independent SQL statements of the manifest queries (see operators.expected_sql)."""
 
 RESOLVE_BULK_URI_SQL = """
 SELECT manifest_id, fetched_at,

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from deckmart.operators import reference_sql as ref
+from deckmart.operators import expected_sql as ref
 from deckmart.plans import catalog as catalog_jobs
 from deckmart.plans import marts
 from tests.oracle import assert_same

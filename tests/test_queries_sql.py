@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import pytest
 
-from deckmart.operators import reference_sql as ref
+from deckmart.operators import expected_sql as ref
 from deckmart.plans import catalog, enrichment, lists, manifests, marts
-from deckmart.sources import reference_sql as src_ref
+from deckmart.sources import expected_sql as src_ref
 from tests.oracle import assert_same
 
 CASES = [
