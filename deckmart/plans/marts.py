@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckmart.operators import catalog as cat_ops
 from deckmart.operators import recommendations as ops
+from deckmart.session import scratch_dir
+from deckmart.sinks.table_store import TableStore
 from deckmart.sources import tables
 
 
@@ -18,8 +20,8 @@ def commander_card_recs(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.commander_card_recs(*_inputs(spark, source_dir))
 
 
-def card_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """What cards to add to a commander's deck: the card mart, ordered.
+def card_recommendations_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The card mart as a lazy, ordered DataFrame (nothing written).
 
     The catalog lookup keeps one row per name by a ``min``, which exact
     repeats cannot change, so it reads the catalog rows without the
@@ -29,8 +31,8 @@ def card_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
     return ops.card_recommendations(*_inputs(spark, source_dir), cat)
 
 
-def commander_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Which commander to build next: the commander mart, ordered.
+def commander_recommendations_frame(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The commander mart as a lazy, ordered DataFrame (nothing written).
 
     Commander groups are distinct rows, so exact catalog repeats cannot
     change them; the catalog rows are read without de-duplication.
@@ -39,6 +41,34 @@ def commander_recommendations(spark: SparkSession, source_dir: str) -> DataFrame
     return ops.commander_recommendations(*_inputs(spark, source_dir), cat)
 
 
+def _publish_mart(spark: SparkSession, name: str, mart: DataFrame, root: str | None,
+                  order) -> DataFrame:
+    store = TableStore(spark, root or scratch_dir(spark, "marts"))
+    store.replace({name: mart})
+    return order(store.read(name))
+
+
+def card_recommendations(spark: SparkSession, source_dir: str,
+                         root: str | None = None) -> DataFrame:
+    """What cards to add to a commander's deck: replace the card mart table, return it ordered.
+
+    The mart is written (in order) to the ``card_recommendations`` table of
+    the namespace at ``root`` - a fresh folder under the shared checkpoint
+    root when not given - replacing its previous content in one switch.
+    """
+    return _publish_mart(spark, "card_recommendations",
+                         card_recommendations_frame(spark, source_dir), root,
+                         ops.order_card_recommendations)
+
+
+def commander_recommendations(spark: SparkSession, source_dir: str,
+                              root: str | None = None) -> DataFrame:
+    """Which commander to build next: replace the commander mart table, return it ordered."""
+    return _publish_mart(spark, "commander_recommendations",
+                         commander_recommendations_frame(spark, source_dir), root,
+                         ops.order_commander_recommendations)
+
+
 def stg_commanders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Commanders with their catalog attributes."""
     cat = cat_ops.catalog(tables.bulk_cards(spark, source_dir))

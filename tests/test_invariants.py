@@ -41,8 +41,9 @@ def _plan(df) -> str:
 
 
 def test_core_models_run_without_python(spark, sf001):
-    for df in (marts.commander_card_recs(spark, sf001), marts.card_recommendations(spark, sf001),
-               marts.commander_recommendations(spark, sf001)):
+    for df in (marts.commander_card_recs(spark, sf001),
+               marts.card_recommendations_frame(spark, sf001),
+               marts.commander_recommendations_frame(spark, sf001)):
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan and "MapInPandas" not in plan
 

@@ -69,7 +69,7 @@ def test_commander_recommendations(spark, data_dir):
 
 
 def test_card_mart_plan_has_no_python(spark, sf001):
-    plan = marts.card_recommendations(spark, sf001)._jdf.queryExecution().executedPlan() \
+    plan = marts.card_recommendations_frame(spark, sf001)._jdf.queryExecution().executedPlan() \
         .toString()
     assert "Python" not in plan and "ArrowEval" not in plan
 
@@ -81,3 +81,17 @@ def test_tagged_rows_keep_repeats(spark, odd):
     assert n <= entries.count()
     assert n > 0
     assert lists.tagged_list_rows(spark, odd).where(F.col("list_priority").isNull()).count() == 0
+
+
+def test_marts_are_written_and_replaced(spark, sf0001, tmp_path):
+    from deckmart.sinks.table_store import TableStore
+    root = str(tmp_path / "marts")
+    first = marts.card_recommendations(spark, sf0001, root)
+    again = marts.card_recommendations(spark, sf0001, root)
+    assert first.count() == again.count() == \
+        TableStore(spark, root).read("card_recommendations").count()
+    assert [r.synergy_score for r in again.collect()] == \
+        [r.synergy_score for r in marts.card_recommendations_frame(spark, sf0001).collect()]
+    marts.commander_recommendations(spark, sf0001, root)
+    assert TableStore(spark, root).list_tables() == ["card_recommendations",
+                                                     "commander_recommendations"]
