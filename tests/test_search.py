@@ -60,3 +60,13 @@ def test_color_filtered_card_recs(spark, data_dir):
     want = [r for r in full.collect() if r.commander_oracle_id in chosen]
     got = search.color_filtered_card_recs(spark, data_dir).collect()
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, map(tuple, want)))
+
+
+def test_default_commander_has_most_entries(spark, data_dir):
+    from tests.oracle import run_sql
+    _, rows_ = run_sql("""
+        SELECT c.name, count(*) AS n
+        FROM commander_list_entries e JOIN commanders c ON c._dlt_id = e._dlt_parent_id
+        GROUP BY c.name ORDER BY n DESC, c.name LIMIT 1""", data_dir)
+    got = {r.commander_name for r in search.cards_for_commander(spark, data_dir).collect()}
+    assert got == {rows_[0]["name"]}
