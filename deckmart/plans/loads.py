@@ -120,7 +120,11 @@ def enrichment_tables(roots: DataFrame, children: DataFrame,
                     F.col("list_idx").alias("_list_idx"), "card_name", "list_field",
                     "section_header", "name", "sanitized", "num_decks", "potential_decks",
                     "synergy", "cmc", "type_line",
-                    child_table_name("list_field", "section_header").alias(CHILD_PARTITION)))
+                    child_table_name("list_field", "section_header").alias(CHILD_PARTITION))
+            # Rows of one reply come out of one task; rebalancing groups them per
+            # child table and lets adaptive execution split oversized partitions,
+            # so no single task writes a huge reply's rows alone.
+            .hint("rebalance", CHILD_PARTITION))
     return root, kids
 
 
