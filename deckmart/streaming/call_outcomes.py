@@ -6,8 +6,9 @@ retry budget and the set of (attempt, time, call id, status) tuples seen.
 Sets and minimums are insensitive to order and repetition, so late rows are
 simply merged and a re-delivered ``call_id`` changes nothing; no watermark
 discards late rows.  Progress and state live in the checkpoint folder, so a
-restarted query neither loses nor repeats rows.  Every micro-batch upserts
-the updated groups into a versioned result table.
+restarted query neither loses nor repeats rows.  Every micro-batch records
+the updated groups (see :mod:`deckmart.streaming.upsert`), at a cost that
+grows with the batch's updates rather than with the whole result.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from deckmart.operators.enrichment import MAX_ATTEMPTS, OK_STATUS, finish_outcomes
 from deckmart.sinks.table_store import TableStore
-from deckmart.streaming.upsert import upsert
+from deckmart.streaming.upsert import compact, upsert
 
 API_CALL_SCHEMA = ("call_id bigint, card_name string, method string, attempt int, "
                    "requested_at timestamp, logged_at timestamp, http_status int, "
@@ -49,7 +50,7 @@ def start_call_outcomes(spark: SparkSession, landing_dir: str, checkpoint_dir: s
     store = TableStore(spark, result_root)
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        upsert(store, RESULT_TABLE, finish_outcomes(batch, max_attempts), KEYS)
+        upsert(store, RESULT_TABLE, finish_outcomes(batch, max_attempts), KEYS, epoch_id)
 
     return (outcome_state(calls, max_attempts).writeStream.outputMode("update")
             .option("checkpointLocation", checkpoint_dir)
@@ -64,4 +65,6 @@ def run_call_outcomes(spark: SparkSession, landing_dir: str, checkpoint_dir: str
         q.processAllAvailable()
     finally:
         q.stop()
-    return TableStore(spark, result_root).read(RESULT_TABLE)
+    store = TableStore(spark, result_root)
+    compact(store, RESULT_TABLE, KEYS)
+    return store.read(RESULT_TABLE)

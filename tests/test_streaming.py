@@ -69,3 +69,25 @@ def test_card_recommendations_stream_equals_batch(spark, sf0001, tmp_path):
     # replaying the same files again (a restart) changes nothing
     again = run_card_recommendations(spark, landing, commanders, cat, ckpt, out)
     assert rows(again) == rows(got)
+
+
+def test_epoch_tables_merge_to_latest_rows(spark, tmp_path):
+    from deckmart.sinks.table_store import TableStore
+    from deckmart.streaming.upsert import compact, latest_rows, upsert
+    store = TableStore(spark, str(tmp_path / "r"))
+    ddl = "k string, v int"
+    upsert(store, "t", spark.createDataFrame([("a", 1), ("b", 1), (None, 1)], ddl), ["k"], 0,
+           compact_every=3)
+    upsert(store, "t", spark.createDataFrame([("a", 2), (None, 2)], ddl), ["k"], 1,
+           compact_every=3)
+    # a replayed epoch replaces its own table
+    upsert(store, "t", spark.createDataFrame([("a", 2), (None, 2)], ddl), ["k"], 1,
+           compact_every=3)
+    assert sorted(map(tuple, latest_rows(store, "t", ["k"]).collect()), key=repr) == \
+        sorted([("a", 2), ("b", 1), (None, 2)], key=repr)
+    upsert(store, "t", spark.createDataFrame([("b", 3)], ddl), ["k"], 2, compact_every=3)
+    assert store.list_tables() == ["t"]
+    assert sorted(map(tuple, store.read("t").collect()), key=repr) == \
+        sorted([("a", 2), ("b", 3), (None, 2)], key=repr)
+    compact(store, "t", ["k"])
+    assert store.list_tables() == ["t"]
