@@ -126,3 +126,21 @@ def test_enrichment_load_through_a_client(spark, tmp_path):
     kids = store.read("commanders__top_cards__top_cards").collect()
     assert sorted((k.card_name, k.num_decks, k.potential_decks) for k in kids) == \
         [("Aster", 3, 4), ("Briar", 3, 4)]
+
+
+@pytest.mark.parametrize("destination", ["local", "cloud"])
+def test_single_destination_writes_only_there(spark, tmp_path, destination):
+    from deckmart.plans import loads
+    calls = tmp_path / "calls"
+    calls.mkdir()
+    src = tmp_path / "src"
+    spark.createDataFrame([bulk_card("c1", "Aster", commander=True)], BULK_CARD) \
+        .write.parquet(f"{src}/bulk_cards.parquet")
+    roots = {"local": str(tmp_path / "l"), "cloud": str(tmp_path / "c")}
+    folder = str(calls)
+    out = loads.publish_commanders(spark, str(src), destination, roots=roots,
+                                   client_factory=lambda: ListClient(folder))
+    assert [(r.destination, r.rows) for r in out.collect()] == [(destination, 1)]
+    other = "cloud" if destination == "local" else "local"
+    assert os.path.isdir(roots[destination]) and not os.path.exists(roots[other])
+    assert len(os.listdir(folder)) == len(API_METHODS)
