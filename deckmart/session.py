@@ -47,8 +47,6 @@ def checkpoint_root(spark: SparkSession) -> str:
         root = tempfile.mkdtemp(prefix="deckmart-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)
-    else:
-        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
