@@ -28,6 +28,11 @@ from deckmart.sources import manifests, tables
 
 LOG = logging.getLogger("deckmart.loads")
 
+# Marts are written clustered by their lookup key within each file (per-file
+# statistics prune lookups); readers apply the marts' order themselves.
+MART_CLUSTERING = {"card_recommendations": ["commander_oracle_id"],
+                   "commander_recommendations": ["edhrec_rank"]}
+
 CATALOG_COLUMNS = ["scryfall_id" if c == "id" else c for c in CATALOG_FIELDS] + ["card_details"]
 
 
@@ -90,10 +95,11 @@ def write_marts(spark: SparkSession, commanders: DataFrame, entries: DataFrame,
                 cat: DataFrame, root: str) -> DataFrame:
     """Replace both marts in ``root`` in one commit; returns (mart, rows)."""
     store = TableStore(spark, root)
-    card = recs.card_recommendations(commanders, entries, cat)
-    commander = recs.commander_recommendations(commanders, entries, cat)
+    card = recs.card_recommendations_unordered(commanders, entries, cat)
+    commander = recs.commander_recommendations_unordered(commanders, entries, cat)
     written = store.replace({"card_recommendations": card,
-                             "commander_recommendations": commander})
+                             "commander_recommendations": commander},
+                            sort_within=MART_CLUSTERING)
     return spark.createDataFrame([(v.table_name, v.rows) for v in written],
                                  "mart string, rows bigint")
 
@@ -346,24 +352,23 @@ def marts_from_namespaces(spark: SparkSession, catalog_root: str, enrichment_roo
         "commander_oracle_id", "commander_name", "card_name", "card_slug", "num_decks",
         "potential_decks", recs.inclusion_rate().alias("inclusion_rate"), "synergy_score",
         "cmc", "type_line", "recommendation_type", "list_priority", "list_idx")
-    card = recs.order_card_recommendations(
-        recs.best_row_per_card(recs_rows).join(recs.catalog_by_name(cat), "card_name", "left")
-        .select(*recs.CARD_RECOMMENDATIONS))
+    card = (recs.best_row_per_card(recs_rows).join(recs.catalog_by_name(cat), "card_name", "left")
+            .select(*recs.CARD_RECOMMENDATIONS))
     groups = (recs.stg_commanders(commanders, cat)
               .select("oracle_id", F.col("name").alias("commander_name"), "mana_cost", "cmc",
                       "type_line", "oracle_text", "rarity", "edhrec_rank", "set_name")
               .distinct())
     stats = recs.commander_stats(recs_rows)
-    commander = recs.order_commander_recommendations(
-        groups.join(stats, "oracle_id", "left").select(
-            *recs.COMMANDER_GROUP,
-            F.coalesce("num_recommended_cards", F.lit(0)).cast("bigint")
-            .alias("num_recommended_cards"),
-            F.coalesce("num_high_synergy_cards", F.lit(0)).cast("bigint")
-            .alias("num_high_synergy_cards"),
-            "avg_synergy_score"))
+    commander = groups.join(stats, "oracle_id", "left").select(
+        *recs.COMMANDER_GROUP,
+        F.coalesce("num_recommended_cards", F.lit(0)).cast("bigint")
+        .alias("num_recommended_cards"),
+        F.coalesce("num_high_synergy_cards", F.lit(0)).cast("bigint")
+        .alias("num_high_synergy_cards"),
+        "avg_synergy_score")
     written = store.replace({"card_recommendations": card,
-                             "commander_recommendations": commander})
+                             "commander_recommendations": commander},
+                            sort_within=MART_CLUSTERING)
     return spark.createDataFrame([(v.table_name, v.rows) for v in written],
                                  "mart string, rows bigint")
 

@@ -42,9 +42,15 @@ def commander_recommendations_frame(spark: SparkSession, source_dir: str) -> Dat
 
 
 def _publish_mart(spark: SparkSession, name: str, mart: DataFrame, root: str | None,
-                  order) -> DataFrame:
+                  order, cluster_by: list[str]) -> DataFrame:
+    """Replace mart ``name`` and return it ordered.
+
+    The table is written without a global sort, only clustered within each
+    output file (so per-file min/max statistics prune lookups by key); the
+    one total order is applied to the returned result.
+    """
     store = TableStore(spark, root or scratch_dir(spark, "marts"))
-    store.replace({name: mart})
+    store.replace({name: mart}, sort_within={name: cluster_by})
     return order(store.read(name))
 
 
@@ -56,17 +62,19 @@ def card_recommendations(spark: SparkSession, source_dir: str,
     the namespace at ``root`` - a fresh folder under the shared checkpoint
     root when not given - replacing its previous content in one switch.
     """
-    return _publish_mart(spark, "card_recommendations",
-                         card_recommendations_frame(spark, source_dir), root,
-                         ops.order_card_recommendations)
+    cat = cat_ops.catalog_rows(tables.bulk_cards(spark, source_dir))
+    mart = ops.card_recommendations_unordered(*_inputs(spark, source_dir), cat)
+    return _publish_mart(spark, "card_recommendations", mart, root,
+                         ops.order_card_recommendations, ["commander_oracle_id"])
 
 
 def commander_recommendations(spark: SparkSession, source_dir: str,
                               root: str | None = None) -> DataFrame:
     """Which commander to build next: replace the commander mart table, return it ordered."""
-    return _publish_mart(spark, "commander_recommendations",
-                         commander_recommendations_frame(spark, source_dir), root,
-                         ops.order_commander_recommendations)
+    cat = cat_ops.catalog_rows(tables.bulk_cards(spark, source_dir))
+    mart = ops.commander_recommendations_unordered(*_inputs(spark, source_dir), cat)
+    return _publish_mart(spark, "commander_recommendations", mart, root,
+                         ops.order_commander_recommendations, ["edhrec_rank"])
 
 
 def stg_commanders(spark: SparkSession, source_dir: str) -> DataFrame:
