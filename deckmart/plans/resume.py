@@ -1,10 +1,11 @@
 """Resumable enrichment: durable per-batch progress, publish only when complete.
 
 Commander names of the call log are split into ``batches`` hash buckets.
-Each bucket's chosen replies are written as one Parquet partition of the
-progress folder by its own Spark job, whose commit makes the bucket durable
-all at once.  A restarted job lists the committed buckets and skips them, so
-no (commander, method) pair is looked up again after its reply was recorded.
+Each bucket's chosen replies are written as one table of a progress
+namespace (a :class:`~deckmart.sinks.table_store.TableStore`), whose commit
+record makes the bucket durable all at once.  A restarted job lists the
+committed buckets and skips them, so no (commander, method) pair is looked
+up again after its reply was recorded.
 Tables are published only after the last bucket is done, through the same
 atomic switch as :func:`deckmart.plans.loads.load_enriched`, so the result
 equals an uninterrupted run.
@@ -12,15 +13,18 @@ equals an uninterrupted run.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from deckmart.operators import enrichment as enr
 from deckmart.plans.loads import _publish_enrichment, _roots
 from deckmart.session import scratch_dir
+from deckmart.sinks.table_store import TableStore
 from deckmart.sources import tables
 
-BATCH = "batch"
+BATCH_PREFIX = "replies_batch_"
 
 
 def _bucket(n: int):
@@ -28,24 +32,26 @@ def _bucket(n: int):
 
 
 def recorded_batches(spark: SparkSession, progress: str) -> set[int]:
-    """Buckets whose replies are already committed in ``progress``."""
-    try:
-        df = spark.read.parquet(progress)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) \
-                or "UNABLE_TO_INFER_SCHEMA" in str(exc):
-            return set()
-        raise
-    # one small row per committed bucket
-    return {r[BATCH] for r in df.select(BATCH).distinct().collect()}
+    """Buckets whose replies are committed in the progress namespace at ``progress``."""
+    return {int(t[len(BATCH_PREFIX):]) for t in TableStore(spark, progress).list_tables()
+            if t.startswith(BATCH_PREFIX)}
 
 
 def record_batch(spark: SparkSession, calls: DataFrame, progress: str, b: int, n: int) -> None:
-    """Look up and durably record the replies of bucket ``b``."""
-    batch_calls = calls.where(_bucket(n) == b)
-    outcomes = enr.enrich_with_retry(batch_calls)
-    (outcomes.withColumn(BATCH, F.lit(b))
-     .write.mode("append").partitionBy(BATCH).parquet(progress))
+    """Look up the replies of bucket ``b`` and commit them as one table.
+
+    A bucket counts as done only once its commit record exists, so a run
+    stopped in the middle of writing a bucket redoes that bucket only.
+    """
+    outcomes = enr.enrich_with_retry(calls.where(_bucket(n) == b))
+    TableStore(spark, progress).replace({f"{BATCH_PREFIX}{b:06d}": outcomes})
+
+
+def recorded_replies(spark: SparkSession, progress: str) -> DataFrame:
+    """All committed replies of the progress namespace."""
+    store = TableStore(spark, progress)
+    parts = [store.read(t) for t in store.list_tables() if t.startswith(BATCH_PREFIX)]
+    return reduce(lambda a, c: a.unionByName(c), parts)
 
 
 def resume_enrichment(spark: SparkSession, source_dir: str, state_dir: str | None = None,
@@ -68,7 +74,7 @@ def resume_enrichment(spark: SparkSession, source_dir: str, state_dir: str | Non
         if max_batches is not None and i >= max_batches:
             return None
         record_batch(spark, calls, progress, b, batches)
-    outcomes = spark.read.parquet(progress).drop(BATCH)
+    outcomes = recorded_replies(spark, progress)
     roots = roots or _roots(spark, None, "resume-publish")
     written = _publish_enrichment(spark, source_dir, roots, ["local"], outcomes=outcomes)
     return spark.createDataFrame([(v.table_name, v.rows) for v in written["local"]],
