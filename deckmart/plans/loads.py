@@ -376,11 +376,11 @@ def marts_from_namespaces(spark: SparkSession, catalog_root: str, enrichment_roo
 def marts_from_loads(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
     """Run both loads, then build the marts from what they published.
 
-    The whole batch pipeline in its three steps - catalog load, enrichment
+    The whole batch flow in its three steps - catalog load, enrichment
     load, transform over the two loaded namespaces - each reading only what
     the previous step published.  Returns ``(mart, rows)``.
     """
-    base = root or scratch_dir(spark, "pipeline")
+    base = root or scratch_dir(spark, "loads-and-marts")
     cat_roots = {"cloud": f"{base}/catalog-cloud", "local": f"{base}/catalog"}
     load_catalog(spark, source_dir, roots=cat_roots)
     load_enriched(spark, source_dir, roots={"local": f"{base}/enrichment"},
