@@ -13,12 +13,14 @@ from pyspark.sql import functions as F
 
 
 def round_half_away(col: Column | str, digits: int = 4) -> Column:
-    """Round a double to ``digits`` places, halves away from zero.
-
-    ``F.round(x, 4)`` rounds the decimal text of the double, so 57/800
-    (stored as 0.071249999...) becomes 0.0713.  Scaling first and rounding
-    to an integer rounds the stored binary value instead and gives 0.0712,
-    the result of exact arithmetic on the stored double.
+    """Round a double to ``digits`` places, halves away from zero, in double precision.
+
+    ``F.round(x, 4)`` rounds the shortest decimal text of the double, so
+    57/800 (stored as 0.071249999...) becomes 0.0713.  This scales by
+    10^digits in double arithmetic, rounds to an integer and scales back, as
+    SQL engines round doubles: 57/800 gives 0.0712.  A ratio whose scaled
+    product lands exactly on a half (3/160 * 10^4 = 187.5) rounds away from
+    zero, 0.0188.
     """
     c = F.col(col) if isinstance(col, str) else col
     scale = float(10 ** digits)
