@@ -97,27 +97,32 @@ class TableStore:
 
     # -- reading -----------------------------------------------------------
 
-    def _commits(self) -> list:
+    def _log(self) -> DataFrame | None:
         try:
-            log = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
+            return self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
         except Exception as exc:  # no commit yet
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return []
+                return None
             raise
-        # The commit log holds one small row per table per commit.
-        return log.orderBy("version", "table_name").collect()
 
     def current(self) -> dict[str, TableVersion]:
-        """The visible version of every table of the namespace."""
-        commits = self._commits()
-        snapshots = [c.version for c in commits if c.snapshot]
-        start = max(snapshots) if snapshots else ""
-        visible: dict[str, TableVersion] = {}
-        for c in commits:
-            if c.version >= start:
-                visible[c.table_name] = TableVersion(c.table_name, c.version, c.path,
-                                                     c.part_value, c.rows)
-        return visible
+        """The visible version of every table of the namespace.
+
+        Visible are the tables committed at or after the newest snapshot
+        commit, each at its newest commit.  The log is resolved by Spark (a
+        scalar subquery for the snapshot, one aggregate per table), so the
+        driver receives one row per visible table however long the log grows.
+        """
+        log = self._log()
+        if log is None:
+            return {}
+        start = log.where(F.col("snapshot")).agg(F.max("version")).scalar()
+        newest = (log.where(F.col("version") >= F.coalesce(start, F.lit("")))
+                  .groupBy("table_name")
+                  .agg(F.max(F.struct("version", "path", "part_value", "rows")).alias("c"))
+                  .collect())  # one row per visible table
+        return {r.table_name: TableVersion(r.table_name, r.c.version, r.c.path,
+                                           r.c.part_value, r.c.rows) for r in newest}
 
     def list_tables(self) -> list[str]:
         """Table names in code-point order (views are not tables and never listed)."""
