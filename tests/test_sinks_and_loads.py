@@ -159,3 +159,13 @@ def test_namespace_without_children(spark, tmp_path):
                                 children=kids)
     assert [v.table_name for v in written["cloud"]] == ["commanders"]
     assert TableStore(spark, roots["cloud"]).list_tables() == ["commanders"]
+
+
+def test_long_commit_log_resolves_newest_versions(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "ns"))
+    for i in range(12):
+        store.replace({"t": spark.range(i + 1), f"x{i % 3}": spark.range(1)},
+                      snapshot=(i == 6))
+    assert store.list_tables() == ["t", "x0", "x1", "x2"]
+    assert store.read("t").count() == 12
+    assert store.current()["t"].rows == 12
