@@ -177,6 +177,12 @@ def stage_frame(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
 
 def _publish_enrichment(spark, source_dir, roots, order, load_id=None, outcomes=None,
                         client_factory=None, partitions=None):
+    """Build the root and child tables of an enrichment load and publish them.
+
+    Replies come from ``outcomes`` when given (a resumed run), from a live
+    client when ``client_factory`` is given, else from the call log; either
+    way they are staged once before the root and child tables read them.
+    """
     cat = cat_ops.catalog(tables.bulk_cards(spark, source_dir))
     if client_factory is not None:
         # one pass of client calls, staged before anything reads it twice
