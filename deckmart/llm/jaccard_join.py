@@ -135,11 +135,11 @@ def _shared_in_range(rows: pd.DataFrame) -> pd.DataFrame:
     classes, sizes, shingles, common = classes[keep], sizes[keep], shingles[keep], common[keep]
     order = np.argsort(classes, kind="stable")
     classes, sizes, shingles, common = classes[order], sizes[order], shingles[order], common[order]
-    edges = np.flatnonzero(np.diff(classes, prepend=classes[0] - 1)) if len(classes) else []
+    edges = np.flatnonzero(np.diff(classes, prepend=classes[0] - 1)) if len(classes) else np.zeros(0, int)
     return pd.DataFrame({
         "class": classes[edges], "n": sizes[edges].astype(np.int64),
-        "shingles": np.split(shingles, edges[1:]) if len(classes) else [],
-        "counts": np.split(common.astype(np.int32), edges[1:]) if len(classes) else []})
+        "shingles": pd.Series(np.split(shingles, edges[1:]) if len(classes) else [], dtype=object),
+        "counts": pd.Series(np.split(common.astype(np.int32), edges[1:]) if len(classes) else [], dtype=object)})
 
 
 def shared_shingles(docs: DataFrame, total: int) -> DataFrame:

@@ -3,7 +3,7 @@
 Documents are hashed to shards of bounded size.  Each shard keeps an inverted index whose
 postings are grouped in blocks of documents, with the highest term weight of every block.
 A query sums these maxima to an upper bound per block and scores blocks from the highest
-bound down.  It stops at the first block whose bound is below the k-th best score so far, so
+bound down, in growing batches.  It stops where the bound is below the k-th best score so far, so
 skipped documents can never be among the best.  Term weights use document counts and lengths
 of the whole corpus, which makes scores comparable: the best k over all shards are exact.
 """
@@ -79,23 +79,27 @@ class ShardIndex:
         entries = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
         entry_idf = np.repeat(idf, sizes)
         bounds = np.bincount(self.block[entries], self.block_max[entries] * entry_idf, minlength=self.blocks)
-        by_block = np.argsort(self.block[entries], kind="stable")
-        edges = np.searchsorted(self.block[entries][by_block], np.arange(self.blocks + 1))
-        ids, scores = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or len(ids) == k and bounds[block] < scores[-1] - 1e-9:
+        order = np.argsort(-bounds, kind="stable")
+        ids, scores, done, width = np.zeros(0, np.int64), np.zeros(0), 0, 4
+        while done < len(order):
+            batch = order[done:done + width]
+            least = scores[-1] - 1e-9 if len(ids) == k else 0.0
+            batch = batch[(bounds[batch] > 0) & (bounds[batch] >= least)]
+            if not len(batch):
                 break
-            chosen = by_block[edges[block]:edges[block + 1]]
+            taken = np.zeros(self.blocks, bool)
+            taken[batch] = True
+            chosen = np.flatnonzero(taken[self.block[entries]])
             begin = self.block_starts[entries[chosen]]
             count = self.block_starts[entries[chosen] + 1] - begin
             postings = np.arange(count.sum()) + np.repeat(begin - np.cumsum(count) + count, count)
-            total = np.bincount(self.doc[postings] - block * _BLOCK,
+            total = np.bincount(self.doc[postings],
                                 self.weight[postings] * np.repeat(entry_idf[chosen], count))
             hit = np.flatnonzero(total)
-            ids = np.append(ids, self.ids[block * _BLOCK + hit])
-            scores = np.append(scores, total[hit])
+            ids, scores = np.append(ids, self.ids[hit]), np.append(scores, total[hit])
             best = np.lexsort((ids, -scores.round(9)))[:k]
             ids, scores = ids[best], scores[best]
+            done, width = done + width, 2 * width
         return ids, scores
 
 
