@@ -15,17 +15,8 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
-
 from deckmart.plans import loads, search
-
-
-def _session() -> SparkSession:
-    active = SparkSession.getActiveSession()
-    if active is not None:
-        return active
-    from deckmart.session import build_session
-    return build_session()
+from deckmart.session import submitted_session
 
 
 def main(argv: list[str] | None = None) -> int:
@@ -46,10 +37,9 @@ def main(argv: list[str] | None = None) -> int:
     p = sub.add_parser("card-recs")
     p.add_argument("--source", required=True)
     p.add_argument("--commander", required=True)
-    p.add_argument("--rows", type=int, default=50)
     args = parser.parse_args(argv)
 
-    spark = _session()
+    spark = submitted_session()
     if args.command == "load-catalog":
         out = loads.load_catalog(spark, args.source,
                                  roots={"local": args.local, "cloud": args.cloud})
@@ -62,8 +52,10 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "refresh":
         print(f"card mart rows: {loads.refresh_all(spark, args.source, args.target).count()}")
     elif args.command == "card-recs":
-        search.cards_for_commander(spark, args.source, args.commander) \
-            .show(args.rows, truncate=False)
+        found = search.cards_for_commander(spark, args.source, args.commander)
+        print(*found.columns, sep="\t")
+        for row in found.toLocalIterator():
+            print(*row, sep="\t")
     return 0
 
 

@@ -43,7 +43,7 @@ def json_value_text(col: Column | str) -> Column:
     """The JSON text of a scalar value (``"a\\"b"``, ``12``, ``null``)."""
     c = F.col(col) if isinstance(col, str) else col
     wrapped = F.to_json(F.struct(c.alias("v")), {"ignoreNullFields": "false"})
-    return F.regexp_extract(wrapped, r'^\{"v":(.*)\}$', 1)
+    return F.regexp_extract(wrapped, r'(?s)^\{"v":(.*)\}$', 1)
 
 
 def json_array_text(*cols: Column | str) -> Column:

@@ -68,15 +68,28 @@ def catalog_rows(bulk: DataFrame) -> DataFrame:
                          for c in CATALOG_FIELDS], "card_details")
 
 
-def catalog(bulk: DataFrame) -> DataFrame:
+def catalog(bulk: DataFrame, *columns: str) -> DataFrame:
     """The catalog table: legal, paper, distinct rows; 36 fields plus ``card_details``.
 
+    With ``columns``, only these and the print id are read and shuffled; as rows that
+    share a print id are copies, the number of rows stays the same.
+
     Exact repeats are removed with ``distinct`` on the kept columns (no map
     or array column remains after the filters), which plans as a hash
     aggregate with a map-side step; ``dropDuplicates`` on the print id would
     carry every column through a sort-based ``first`` aggregate instead.
     """
-    return catalog_rows(bulk).distinct()
+    rows = catalog_rows(bulk)
+    if columns:
+        rows = rows.select("scryfall_id", *[c for c in columns if c != "scryfall_id"])
+    return rows.distinct()
+
+
+#: Catalog columns behind the staging view.
+STG_SOURCE_COLUMNS = tuple("set" if c == "set_code" else c for c in STG_ORACLE_CARDS)
+
+#: Catalog columns that commander selection and enrichment read.
+COMMANDER_COLUMNS = ("oracle_id", "name", "edhrec_rank", "card_details")
 
 
 def filter_commanders(cat: DataFrame) -> DataFrame:

@@ -87,8 +87,9 @@ def enrich_with_client(rows: DataFrame, client_factory: Callable[[], object],
                                ensure_ascii=False) for n in names]
             yield pdf
 
-    source = rows.repartition(partitions) if partitions else rows
-    return source.mapInPandas(run, schema)
+    # an explicit count: adaptive execution would merge the few, costly rows into one task
+    count = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(count).mapInPandas(run, schema)
 
 
 def enrich_commanders_with_client(cat: DataFrame, client_factory: Callable[[], object],

@@ -47,7 +47,7 @@ def _order_key(prefix: str = "") -> Column:
 
 
 def call_outcomes(calls: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Reduce (already de-duplicated) call rows to one outcome per (name, method).
+    """Reduce call rows to one outcome per (name, method); repeated deliveries change nothing.
 
     Rows of a group are ordered by attempt, request time and call id.  The
     chosen reply is the first ``200`` within ``max_attempts`` attempts; rows
@@ -59,7 +59,7 @@ def call_outcomes(calls: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFra
     grouped = calls.groupBy("card_name", "method").agg(
         F.min(F.when(ok, F.struct(F.col("attempt"), F.col("requested_at"), F.col("call_id"),
                                   F.col("body")))).alias("win"),
-        F.collect_list(tried).alias("tries"),
+        F.collect_set(tried).alias("tries"),
         F.max("attempt").alias("max_attempt"))
     return finish_outcomes(grouped, max_attempts)
 
@@ -84,9 +84,7 @@ def finish_outcomes(grouped: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> Dat
 
 def enrich_with_retry(api_calls: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
     """The reply enrichment uses per (commander name, API method)."""
-    calls = distinct_calls(api_calls.select("call_id", "card_name", "method", "attempt",
-                                            "requested_at", "http_status", "body"))
-    return call_outcomes(calls, max_attempts)
+    return call_outcomes(api_calls, max_attempts)
 
 
 def catalog_commanders(cat: DataFrame) -> DataFrame:
@@ -155,20 +153,26 @@ def unnest_children(outcomes: DataFrame) -> DataFrame:
     """One row per element of each section of each chosen list reply.
 
     Replies are parsed with a declared map-of-arrays schema in ``FAILFAST``
-    mode, so a reply that is not a JSON object fails the job; numbers quoted
+    mode, so a reply that is not a JSON object (an empty text included), or a
+    section that is not an array, fails the job; a null reply has no elements.  Numbers quoted
     as text are read as numbers.  ``row_id`` is a hash of the child key.
     """
     # Decode in two steps - header to raw section text, then each section as
     # an array of elements - so the optimizer's pruning of unused JSON fields
     # never has to rewrite a map-of-structs schema.
+    body = F.when(F.col("body").isNull() | F.col("body").rlike(r"^\s*\{"), F.col("body")).otherwise(F.raise_error(
+        F.concat(F.lit("reply is not a JSON object: "), "card_name", F.lit(" "), "method")))
     replies = (outcomes.where(F.col("succeeded") & F.col("method").isin(LIST_METHODS))
                .select("card_name",
                        F.regexp_replace("method", "^get_", "").alias("list_field"),
-                       F.from_json("body", REPLY_SECTIONS, FAILFAST).alias("reply")))
+                       F.from_json(body, REPLY_SECTIONS, FAILFAST).alias("reply")))
     sections = replies.select("card_name", "list_field",
                               F.explode("reply").alias("section_header", "section"))
+    section = F.when(F.col("section").isNull() | F.col("section").rlike(r"^\s*\["), F.col("section")
+                     ).otherwise(F.raise_error(F.concat(
+                         F.lit("section is not a JSON array: "), "card_name", F.lit(" "), "section_header")))
     rows = sections.select("card_name", "list_field", "section_header",
-                           F.posexplode(F.from_json("section", SECTION_ITEMS, FAILFAST))
+                           F.posexplode(F.from_json(section, SECTION_ITEMS, FAILFAST))
                            .alias("list_idx", "e"))
     return rows.select(
         "card_name", "list_field", "section_header",

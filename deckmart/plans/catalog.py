@@ -32,12 +32,15 @@ def filter_paper(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def filter_commanders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog cards that may lead a deck."""
-    return ops.filter_commanders(catalog(spark, source_dir))
+    return ops.filter_commanders(
+        ops.catalog(tables.bulk_cards(spark, source_dir), "oracle_id", "name", "card_details"))
 
 
 def stg_oracle_cards(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 17-column staging view of the catalog."""
-    return ops.stg_oracle_cards(catalog(spark, source_dir))
+    return ops.stg_oracle_cards(ops.catalog(
+        tables.bulk_cards(spark, source_dir),
+        *ops.STG_SOURCE_COLUMNS))
 
 
 QUARANTINE_TABLE = "bulk_cards_quarantine"
@@ -65,9 +68,10 @@ def repeated_bulk_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def catalog_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
     """Null or repeated catalog keys."""
-    return ops.catalog_key_check(catalog(spark, source_dir))
+    return ops.catalog_key_check(ops.catalog(tables.bulk_cards(spark, source_dir), "oracle_id"))
 
 
 def catalog_name_collisions(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog names shared by distinct cards."""
-    return ops.catalog_name_collisions(catalog(spark, source_dir))
+    return ops.catalog_name_collisions(
+        ops.catalog(tables.bulk_cards(spark, source_dir), "oracle_id", "name"))

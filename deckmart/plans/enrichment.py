@@ -17,7 +17,7 @@ def enrich_with_retry(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def failed_enrichments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Commander/method pairs without a usable reply."""
-    return ops.failed_enrichments(cat_ops.catalog(tables.bulk_cards(spark, source_dir)),
+    return ops.failed_enrichments(cat_ops.catalog(tables.bulk_cards(spark, source_dir), *cat_ops.COMMANDER_COLUMNS),
                                   tables.api_calls(spark, source_dir))
 
 
@@ -28,7 +28,7 @@ def call_log_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def enrich_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog commanders with their 13 replies; fails if any reply is missing."""
-    return ops.enrich_rows(cat_ops.catalog(tables.bulk_cards(spark, source_dir)),
+    return ops.enrich_rows(cat_ops.catalog(tables.bulk_cards(spark, source_dir), *cat_ops.COMMANDER_COLUMNS),
                            tables.api_calls(spark, source_dir))
 
 
@@ -41,7 +41,7 @@ def stable_row_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     """Key-derived ids of root (commander) and child (list element) rows."""
     calls = tables.api_calls(spark, source_dir)
     outcomes = ops.enrich_with_retry(calls)
-    roots = ops.enrich_rows(cat_ops.catalog(tables.bulk_cards(spark, source_dir)), calls,
+    roots = ops.enrich_rows(cat_ops.catalog(tables.bulk_cards(spark, source_dir), *cat_ops.COMMANDER_COLUMNS), calls,
                             outcomes)
     return ops.stable_row_ids(roots, ops.unnest_children(outcomes))
 

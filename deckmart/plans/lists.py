@@ -72,10 +72,11 @@ def commander_key_check(spark: SparkSession, source_dir: str) -> DataFrame:
 def stale_commanders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Enriched commanders no longer in the catalog."""
     return cat_ops.stale_commanders(tables.commanders(spark, source_dir),
-                                    cat_ops.catalog(tables.bulk_cards(spark, source_dir)))
+                                    cat_ops.catalog_rows(tables.bulk_cards(spark, source_dir)))
 
 
 def unenriched_commanders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Catalog commanders a new enrichment run would add."""
-    return cat_ops.unenriched_commanders(cat_ops.catalog(tables.bulk_cards(spark, source_dir)),
+    return cat_ops.unenriched_commanders(cat_ops.catalog(tables.bulk_cards(spark, source_dir),
+                                                         *cat_ops.COMMANDER_COLUMNS),
                                          tables.commanders(spark, source_dir))

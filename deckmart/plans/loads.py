@@ -21,7 +21,7 @@ from deckmart.operators import enrichment as enr
 from deckmart.operators import lists as list_ops
 from deckmart.operators import recommendations as recs
 from deckmart.schemas import BULK_CARD, CATALOG_FIELDS
-from deckmart.session import scratch_dir
+from deckmart.session import published_dir, scratch_dir
 from deckmart.sinks.destinations import publish_namespace, resolve_destinations
 from deckmart.sinks.table_store import CHILD_PARTITION, TableStore
 from deckmart.sources import manifests, tables
@@ -44,7 +44,7 @@ def new_load_id() -> str:
 def _roots(spark: SparkSession, roots: dict[str, str] | None, purpose: str) -> dict[str, str]:
     if roots:
         return roots
-    base = scratch_dir(spark, purpose)
+    base = published_dir(spark, purpose)
     return {"local": f"{base}/local", "cloud": f"{base}/cloud"}
 
 
@@ -111,7 +111,7 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None) -
     # both marts read the catalog: de-duplicate the bulk rows once
     cat = stage_frame(spark, cat_ops.catalog(tables.bulk_cards(spark, source_dir)), "catalog")
     publish_views(commanders, entries, cat)
-    return write_marts(spark, commanders, entries, cat, root or scratch_dir(spark, "marts"))
+    return write_marts(spark, commanders, entries, cat, root or published_dir(spark, "marts"))
 
 
 # -- enrichment load --------------------------------------------------------
@@ -183,7 +183,7 @@ def _publish_enrichment(spark, source_dir, roots, order, load_id=None, outcomes=
     client when ``client_factory`` is given, else from the call log; either
     way they are staged once before the root and child tables read them.
     """
-    cat = cat_ops.catalog(tables.bulk_cards(spark, source_dir))
+    cat = cat_ops.catalog(tables.bulk_cards(spark, source_dir), *cat_ops.COMMANDER_COLUMNS)
     if client_factory is not None:
         # one pass of client calls, staged before anything reads it twice
         root_rows = stage_frame(spark, client.enrich_commanders_with_client(
@@ -227,7 +227,11 @@ def refresh_all(spark: SparkSession, source_dir: str, root: str | None = None) -
     it has no Oracle Cards entry.  Returns the card mart.
     """
     manifests.latest_bulk_uri(tables.card_manifests(spark, source_dir)).collect()
-    base = root or scratch_dir(spark, "refresh")
+    return card_mart_of_crawl(spark, source_dir, root or scratch_dir(spark, "refresh"))
+
+
+def card_mart_of_crawl(spark: SparkSession, source_dir: str, base: str) -> DataFrame:
+    """Load the catalog and the logged replies below ``base``; build and return the card mart."""
     calls = tables.api_calls(spark, source_dir)
     outcomes = stage_frame(spark, enr.enrich_with_retry(calls), "call-outcomes")
     cat = cat_ops.catalog(read_bulk_declared(spark, source_dir))
@@ -255,9 +259,9 @@ def load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Cards read, cards loaded into the catalog, commanders enriched (null on failure)."""
     bulk = tables.bulk_cards(spark, source_dir)
     read = bulk.count()
-    loaded = cat_ops.catalog(bulk).count()
+    loaded = cat_ops.catalog(bulk, "scryfall_id").count()
     try:
-        enriched = enr.enrich_rows(cat_ops.catalog(bulk), tables.api_calls(spark, source_dir)) \
+        enriched = enr.enrich_rows(cat_ops.catalog(bulk, *cat_ops.COMMANDER_COLUMNS), tables.api_calls(spark, source_dir)) \
             .count()
     except Exception as exc:
         if "enrichment incomplete" not in str(exc):

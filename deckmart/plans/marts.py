@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from deckmart.operators import catalog as cat_ops
 from deckmart.operators import recommendations as ops
-from deckmart.session import scratch_dir
+from deckmart.session import published_dir
 from deckmart.sinks.table_store import TableStore
 from deckmart.sources import tables
 
@@ -49,7 +49,7 @@ def _publish_mart(spark: SparkSession, name: str, mart: DataFrame, root: str | N
     output file (so per-file min/max statistics prune lookups by key); the
     one total order is applied to the returned result.
     """
-    store = TableStore(spark, root or scratch_dir(spark, "marts"))
+    store = TableStore(spark, root or published_dir(spark, "marts"))
     store.replace({name: mart}, sort_within={name: cluster_by})
     return order(store.read(name))
 
@@ -79,13 +79,13 @@ def commander_recommendations(spark: SparkSession, source_dir: str,
 
 def stg_commanders(spark: SparkSession, source_dir: str) -> DataFrame:
     """Commanders with their catalog attributes."""
-    cat = cat_ops.catalog(tables.bulk_cards(spark, source_dir))
+    cat = cat_ops.catalog(tables.bulk_cards(spark, source_dir), *cat_ops.STG_SOURCE_COLUMNS)
     return ops.stg_commanders(tables.commanders(spark, source_dir), cat)
 
 
 def card_name_lookup(spark: SparkSession, source_dir: str) -> DataFrame:
     """Recommendation rows with catalog text by exact name."""
-    cat = cat_ops.catalog(tables.bulk_cards(spark, source_dir))
+    cat = cat_ops.catalog(tables.bulk_cards(spark, source_dir), *cat_ops.STG_SOURCE_COLUMNS)
     return ops.card_name_lookup(*_inputs(spark, source_dir), cat)
 
 

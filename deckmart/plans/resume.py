@@ -25,6 +25,7 @@ from deckmart.sinks.table_store import TableStore
 from deckmart.sources import tables
 
 BATCH_PREFIX = "replies_batch_"
+PLAN_TABLE = "plan"
 
 
 def _bucket(n: int):
@@ -37,6 +38,14 @@ def recorded_batches(spark: SparkSession, progress: str) -> set[int]:
             if t.startswith(BATCH_PREFIX)}
 
 
+def planned_batches(spark: SparkSession, progress: str, batches: int) -> int:
+    """The number of buckets of this progress namespace, fixed by its first run."""
+    store = TableStore(spark, progress)
+    if PLAN_TABLE not in store.list_tables():
+        store.replace({PLAN_TABLE: spark.createDataFrame([(batches,)], "batches int")})
+    return store.read(PLAN_TABLE).first()["batches"]
+
+
 def record_batch(spark: SparkSession, calls: DataFrame, progress: str, b: int, n: int) -> None:
     """Look up the replies of bucket ``b`` and commit them as one table.
 
@@ -59,6 +68,7 @@ def resume_enrichment(spark: SparkSession, source_dir: str, state_dir: str | Non
                       max_batches: int | None = None) -> DataFrame | None:
     """Run (or continue) the enrichment load from the progress kept in ``state_dir``.
 
+    ``batches`` counts for the first run only; later runs keep its buckets.
     ``max_batches`` bounds the buckets processed by this invocation (a time
     or quota budget); when buckets remain, nothing is published and ``None``
     is returned.  Otherwise returns ``(table_name, rows)`` of the published
@@ -68,6 +78,7 @@ def resume_enrichment(spark: SparkSession, source_dir: str, state_dir: str | Non
     state_dir = state_dir or scratch_dir(spark, "resume")
     progress = f"{state_dir}/replies"
     calls = tables.api_calls(spark, source_dir)
+    batches = planned_batches(spark, progress, batches)
     done = recorded_batches(spark, progress)
     todo = [b for b in range(batches) if b not in done]
     for i, b in enumerate(todo):

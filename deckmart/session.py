@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -33,16 +34,29 @@ def build_session(master: str = "local[*]", app_name: str = "deckmart",
     return builder.getOrCreate()
 
 
+def submitted_session(app_name: str = "deckmart") -> SparkSession:
+    """The session ``spark-submit`` configured, or a local one when started by hand.
+
+    No submitted setting is replaced; the time zone becomes UTC only where none was given.
+    """
+    spark = SparkSession.builder.appName(app_name).getOrCreate()
+    if not spark.sparkContext.getConf().contains("spark.sql.session.timeZone"):
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    return spark
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """Return the shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting points at shared storage every executor can
-    reach.  Only when it is unset (a local test session) is a fresh local
-    folder created and registered.
+    reach.  Where it is unset, a local session gets a fresh local folder, and
+    any other session is refused, as its executors could not share one.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root and not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
     if not root:
         root = tempfile.mkdtemp(prefix="deckmart-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
@@ -50,6 +64,11 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def published_dir(spark: SparkSession, purpose: str) -> str:
+    """The fixed folder of tables that every run without a target of its own replaces."""
+    return f"{checkpoint_root(spark)}/deckmart/published/{purpose}"
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unique folder below the shared checkpoint root for one run."""
     root = checkpoint_root(spark)
