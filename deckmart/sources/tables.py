@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 PROJECT_TABLES = ("card_manifests", "bulk_cards", "commanders",
-                  "commander_list_entries", "api_calls")
+                  "commander_list_entries", "api_calls", "crawl_history")
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:

@@ -11,7 +11,8 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("card_manifests", "bulk_cards", "commanders", "commander_list_entries", "api_calls")
+TABLES = ("card_manifests", "bulk_cards", "commanders", "commander_list_entries", "api_calls",
+          "crawl_history")
 
 
 def run_sql(sql: str, data_dir: str) -> list[dict]:
