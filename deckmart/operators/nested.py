@@ -27,41 +27,55 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
+class _Number(str):
+    """A JSON number as it was written, so that no digits or exponents get lost."""
+
+
 def _json_type(v) -> str:
     if v is None:
         return "null"
     if isinstance(v, bool):
         return "boolean"
-    if isinstance(v, (int, float)):
+    if isinstance(v, _Number):
         return "number"
     if isinstance(v, str):
         return "string"
     return "array"
 
 
+def _json_text(v) -> str:
+    """Compact JSON text; a string that UTF-8 cannot hold (half a surrogate pair) stays escaped."""
+    if isinstance(v, _Number):
+        return str(v)
+    if isinstance(v, list):
+        return f"[{','.join(map(_json_text, v))}]"
+    if isinstance(v, dict):
+        return f"{{{','.join(f'{_json_text(k)}:{_json_text(x)}' for k, x in v.items())}}}"
+    return json.dumps(v, ensure_ascii=False).encode("utf-8", "backslashreplace").decode()
+
+
 def json_object_leaves(text: str | None) -> list[dict] | None:
     """Leaves of a JSON object text, or None when it is not a JSON object."""
     if text is None:
         return None
+    out: list[dict] = []
     try:
-        doc = json.loads(text, parse_constant=_reject_constant)
+        doc = json.loads(text, parse_constant=_reject_constant, parse_int=_Number,
+                         parse_float=_Number)
+        if not isinstance(doc, dict):
+            return None
+        stack = [("", doc)]
+        while stack:
+            prefix, obj = stack.pop()
+            for key, value in obj.items():
+                path = f"{prefix}__{key}" if prefix else key
+                if isinstance(value, dict):
+                    stack.append((path, value))
+                else:
+                    out.append({"path": path.encode("utf-8", "backslashreplace").decode(),
+                                "value": _json_text(value), "json_type": _json_type(value)})
     except (ValueError, RecursionError):
         return None
-    if not isinstance(doc, dict):
-        return None
-    out: list[dict] = []
-    stack = [("", doc)]
-    while stack:
-        prefix, obj = stack.pop()
-        for key, value in obj.items():
-            path = f"{prefix}__{key}" if prefix else key
-            if isinstance(value, dict):
-                stack.append((path, value))
-            else:
-                out.append({"path": path,
-                            "value": json.dumps(value, ensure_ascii=False,
-                                                separators=(",", ":")),
-                            "json_type": _json_type(value)})
     return out
 
 

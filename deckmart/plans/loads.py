@@ -116,12 +116,16 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None) -
 
 # -- enrichment load --------------------------------------------------------
 
-def enrichment_tables(roots: DataFrame, children: DataFrame,
+def enrichment_tables(roots: DataFrame, children: DataFrame, cat: DataFrame,
                       load_id: str) -> tuple[DataFrame, DataFrame]:
-    """The root table and the child rows (tagged with their child table) of a load."""
+    """The root table and the child rows (tagged with their child table) of a load.
+
+    Parent ids come from the catalog's commanders, which have the names and keys of
+    ``roots``, so the replies are not gathered a second time for them.
+    """
     root = (roots.withColumn("_load_id", F.lit(load_id))
             .withColumn("_row_id", enr.root_row_id("scryfall_id")))
-    kids = (enr.with_parent_ids(children, roots)
+    kids = (enr.with_parent_ids(children, enr.catalog_commanders(cat))
             .select(F.col("row_id").alias("_row_id"), F.col("parent_id").alias("_parent_id"),
                     F.col("list_idx").alias("_list_idx"), "card_name", "list_field",
                     "section_header", "name", "sanitized", "num_decks", "potential_decks",
@@ -195,7 +199,7 @@ def _publish_enrichment(spark, source_dir, roots, order, load_id=None, outcomes=
             outcomes = stage_frame(spark, enr.enrich_with_retry(calls), "call-outcomes")
         root_rows = enr.enrich_rows(cat, calls, outcomes)
     children = enr.unnest_children(outcomes)
-    root, kids = enrichment_tables(root_rows, children, load_id or new_load_id())
+    root, kids = enrichment_tables(root_rows, children, cat, load_id or new_load_id())
     return publish_namespace(spark, roots, order, {"commanders": root}, children=kids,
                              check_children=fail_on_header_collisions)
 
@@ -237,7 +241,7 @@ def card_mart_of_crawl(spark: SparkSession, source_dir: str, base: str) -> DataF
     cat = cat_ops.catalog(read_bulk_declared(spark, source_dir))
     root_rows = enr.enrich_rows(cat, calls, outcomes)
     children = enr.unnest_children(outcomes)
-    root_tbl, kids = enrichment_tables(root_rows, children, new_load_id())
+    root_tbl, kids = enrichment_tables(root_rows, children, cat, new_load_id())
     commanders = root_tbl.select(F.col("_row_id").alias("_dlt_id"), "oracle_id", "name")
     entries = kids.select(F.col("_row_id").alias("_dlt_id"),
                           F.col("_parent_id").alias("_dlt_parent_id"),

@@ -8,7 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from deckmart.operators import enrichment as enr
-from deckmart.operators.nested import json_object_leaves
+from deckmart.operators.nested import (flatten_commander_data, infer_commander_data_schema,
+                                       json_object_leaves)
 from deckmart.plans import enrichment, marts
 from deckmart.schemas import API_METHODS, BULK_CARD
 from tests.builders import CALLS_DDL, bulk_card
@@ -74,9 +75,8 @@ def test_enrich_rows_fails_when_a_reply_is_missing(spark):
 
 
 def test_flatten_matches_python_walk(spark, data_dir):
-    from deckmart.plans.enrichment import flatten_commander_data
     got = sorted((r._dlt_id, r.path, json.loads(r.value), r.json_type)
-                 for r in flatten_commander_data(spark, data_dir).collect())
+                 for r in enrichment.flatten_commander_data(spark, data_dir).collect())
     src = spark.read.parquet(f"{data_dir}/commanders.parquet").dropDuplicates(["_dlt_id"])
     want = []
     for r in src.collect():
@@ -95,6 +95,20 @@ def test_json_leaves_edge_cases():
                       "d": ("null", "null"), "e": ("true", "boolean")}
 
 
+def test_json_leaves_keep_numbers_and_escapes(spark):
+    # made-up payload with half a surrogate pair, and numbers beyond a double's range
+    text = r'{"half": "\ud83d é", "big": 1e400, "list": [12345678901234567890123, "é", {"k": null}]}'
+    rows = spark.createDataFrame([("a", text), ("b", "[]"), ("c", '{"big": "x"}')],
+                                 "_dlt_id string, commander_data string")
+    got = {(r._dlt_id, r.path): (r.value, r.json_type) for r in flatten_commander_data(rows).collect()}
+    assert got == {("a", "half"): (r'"\ud83d é"', "string"), ("a", "big"): ("1e400", "number"),
+                   ("a", "list"): ('[12345678901234567890123,"é",{"k":null}]', "array"),
+                   ("c", "big"): ('"x"', "string")}
+    schema = {r.path: tuple(r)[1:] for r in infer_commander_data_schema(rows).collect()}
+    assert schema == {"half": (["string"], 1, 1), "big": (["number", "string"], 2, 1),
+                      "list": (["array"], 1, 1)}
+
+
 def test_approx_counts_within_bound(spark, data_dir):
     approx = {r.commander_oracle_id: r.approx_cards
               for r in marts.approx_recommended_cards(spark, data_dir).collect()}

@@ -35,9 +35,12 @@ def test_scan_arrays_and_lines(spark, tmp_path):
     assert got["id-4"].name is None and got["id-2"].card_details.commander is True
 
 
-def test_scan_fails_on_wrong_type(spark, tmp_path):
+@pytest.mark.parametrize("wrong", [
+    {"cmc": "two"}, {"name": 5}, {"artist": True}, {"rarity": {"a": "b"}}, {"games": ["paper", 1]},
+    {"legalities": {"commander": False}}, {"released_at": "soon"}])
+def test_scan_fails_on_wrong_type(spark, tmp_path, wrong):
     (tmp_path / "l").mkdir()
-    (tmp_path / "l" / "drop.jsonl").write_text(json.dumps(card(1, cmc="two")) + "\n")
+    (tmp_path / "l" / "drop.jsonl").write_text(json.dumps(card(1, **wrong)) + "\n")
     with pytest.raises(Exception):
         bulk_json.scan_bulk_json(spark, line_paths=[str(tmp_path / "l")]).collect()
 
