@@ -13,6 +13,7 @@ local one) and prints what it wrote or found.
 from __future__ import annotations
 
 import argparse
+import logging
 import sys
 
 from deckmart.plans import loads, search
@@ -38,6 +39,8 @@ def main(argv: list[str] | None = None) -> int:
     p.add_argument("--source", required=True)
     p.add_argument("--commander", required=True)
     args = parser.parse_args(argv)
+    logging.basicConfig(format="%(message)s")
+    logging.getLogger("deckmart").setLevel(logging.INFO)
 
     spark = submitted_session()
     if args.command == "load-catalog":

@@ -28,10 +28,11 @@ from deckmart.sources import manifests, tables
 
 LOG = logging.getLogger("deckmart.loads")
 
-# Marts are written clustered by their lookup key within each file (per-file
-# statistics prune lookups); readers apply the marts' order themselves.
-MART_CLUSTERING = {"card_recommendations": ["commander_oracle_id"],
-                   "commander_recommendations": ["edhrec_rank"]}
+# Marts are written in key ranges, one per file (per-file statistics prune
+# lookups); readers apply the marts' order themselves.  The second key splits a
+# commander with very many cards over several files.
+MART_CLUSTERING = {"card_recommendations": ["commander_oracle_id", "card_name"],
+                   "commander_recommendations": ["edhrec_rank", "oracle_id"]}
 
 CATALOG_COLUMNS = ["scryfall_id" if c == "id" else c for c in CATALOG_FIELDS] + ["card_details"]
 
@@ -62,8 +63,8 @@ def load_catalog(spark: SparkSession, source_dir: str, roots: dict[str, str] | N
     Keeps Commander-legal paper cards and the 36 loader fields, stamps every
     row with the load id and a key-derived row id, and replaces the table in
     the cloud destination, then the local one (the second copies the first).
-    The number of cards read is observed during the write and logged in the
-    commit of the first destination.  Returns the loaded catalog columns.
+    The number of cards read is observed during the write and logged.
+    Returns the loaded catalog columns.
     """
     roots = _roots(spark, roots, "catalog")
     load_id = load_id or new_load_id()
@@ -99,7 +100,7 @@ def write_marts(spark: SparkSession, commanders: DataFrame, entries: DataFrame,
     commander = recs.commander_recommendations_unordered(commanders, entries, cat)
     written = store.replace({"card_recommendations": card,
                              "commander_recommendations": commander},
-                            sort_within=MART_CLUSTERING)
+                            cluster_by=MART_CLUSTERING)
     return spark.createDataFrame([(v.table_name, v.rows) for v in written],
                                  "mart string, rows bigint")
 
@@ -138,6 +139,13 @@ def enrichment_tables(roots: DataFrame, children: DataFrame, cat: DataFrame,
     return root, kids
 
 
+def with_card_fields(roots: DataFrame, bulk: DataFrame) -> DataFrame:
+    """Put the remaining catalog fields of each commander's card beside its replies."""
+    cards = cat_ops.catalog(bulk.where(cat_ops.is_commander())).drop("card_details")
+    more = [c for c in cards.columns if c not in roots.columns]
+    return roots.join(cards.select("scryfall_id", *more), "scryfall_id", "left")
+
+
 def fail_on_header_collisions(children: DataFrame) -> None:
     """Raise when two distinct headers of one field map to one child table name."""
     clash = (children.select(CHILD_PARTITION, "section_header").distinct()
@@ -187,7 +195,8 @@ def _publish_enrichment(spark, source_dir, roots, order, load_id=None, outcomes=
     client when ``client_factory`` is given, else from the call log; either
     way they are staged once before the root and child tables read them.
     """
-    cat = cat_ops.catalog(tables.bulk_cards(spark, source_dir), *cat_ops.COMMANDER_COLUMNS)
+    bulk = tables.bulk_cards(spark, source_dir)
+    cat = cat_ops.catalog(bulk, *cat_ops.COMMANDER_COLUMNS)
     if client_factory is not None:
         # one pass of client calls, staged before anything reads it twice
         root_rows = stage_frame(spark, client.enrich_commanders_with_client(
@@ -199,7 +208,8 @@ def _publish_enrichment(spark, source_dir, roots, order, load_id=None, outcomes=
             outcomes = stage_frame(spark, enr.enrich_with_retry(calls), "call-outcomes")
         root_rows = enr.enrich_rows(cat, calls, outcomes)
     children = enr.unnest_children(outcomes)
-    root, kids = enrichment_tables(root_rows, children, cat, load_id or new_load_id())
+    root, kids = enrichment_tables(with_card_fields(root_rows, bulk), children, cat,
+                                   load_id or new_load_id())
     return publish_namespace(spark, roots, order, {"commanders": root}, children=kids,
                              check_children=fail_on_header_collisions)
 
@@ -382,7 +392,7 @@ def marts_from_namespaces(spark: SparkSession, catalog_root: str, enrichment_roo
         "avg_synergy_score")
     written = store.replace({"card_recommendations": card,
                              "commander_recommendations": commander},
-                            sort_within=MART_CLUSTERING)
+                            cluster_by=MART_CLUSTERING)
     return spark.createDataFrame([(v.table_name, v.rows) for v in written],
                                  "mart string, rows bigint")
 

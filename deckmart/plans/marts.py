@@ -45,12 +45,12 @@ def _publish_mart(spark: SparkSession, name: str, mart: DataFrame, root: str | N
                   order, cluster_by: list[str]) -> DataFrame:
     """Replace mart ``name`` and return it ordered.
 
-    The table is written without a global sort, only clustered within each
-    output file (so per-file min/max statistics prune lookups by key); the
-    one total order is applied to the returned result.
+    Each file of the table holds one key range (so per-file min/max
+    statistics prune lookups by key); the mart's own order is applied to the
+    returned result.
     """
     store = TableStore(spark, root or published_dir(spark, "marts"))
-    store.replace({name: mart}, sort_within={name: cluster_by})
+    store.replace({name: mart}, cluster_by={name: cluster_by})
     return order(store.read(name))
 
 
@@ -58,14 +58,14 @@ def card_recommendations(spark: SparkSession, source_dir: str,
                          root: str | None = None) -> DataFrame:
     """What cards to add to a commander's deck: replace the card mart table, return it ordered.
 
-    The mart is written (in order) to the ``card_recommendations`` table of
-    the namespace at ``root`` - a fresh folder under the shared checkpoint
-    root when not given - replacing its previous content in one switch.
+    The mart is written to the ``card_recommendations`` table of the
+    namespace at ``root`` - a fixed folder under the shared checkpoint root
+    when not given - replacing its previous content in one switch.
     """
     cat = cat_ops.catalog_rows(tables.bulk_cards(spark, source_dir))
     mart = ops.card_recommendations_unordered(*_inputs(spark, source_dir), cat)
     return _publish_mart(spark, "card_recommendations", mart, root,
-                         ops.order_card_recommendations, ["commander_oracle_id"])
+                         ops.order_card_recommendations, ["commander_oracle_id", "card_name"])
 
 
 def commander_recommendations(spark: SparkSession, source_dir: str,
@@ -74,7 +74,7 @@ def commander_recommendations(spark: SparkSession, source_dir: str,
     cat = cat_ops.catalog_rows(tables.bulk_cards(spark, source_dir))
     mart = ops.commander_recommendations_unordered(*_inputs(spark, source_dir), cat)
     return _publish_mart(spark, "commander_recommendations", mart, root,
-                         ops.order_commander_recommendations, ["edhrec_rank"])
+                         ops.order_commander_recommendations, ["edhrec_rank", "oracle_id"])
 
 
 def stg_commanders(spark: SparkSession, source_dir: str) -> DataFrame:

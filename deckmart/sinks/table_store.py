@@ -59,16 +59,18 @@ class TableStore:
     # -- writing -----------------------------------------------------------
 
     def stage(self, name: str, df: DataFrame, version: str,
-              sort_within: list[str] | None = None) -> tuple[str, int]:
+              cluster_by: list[str] | None = None) -> tuple[str, int]:
         """Write ``df`` as a new, not yet visible version of table ``name``.
 
+        With ``cluster_by``, every file holds one range of these columns.
         Returns the folder and the number of rows written, counted by an
         observation during the write (no second pass over the data).
         """
         path = f"{self.root}/{name}/{version}"
         seen = Observation(f"rows-{name}-{version}")
-        writer_df = df.sortWithinPartitions(*sort_within) if sort_within else df
-        writer_df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists") \
+        if cluster_by:
+            df = df.repartitionByRange(*cluster_by).sortWithinPartitions(*cluster_by)
+        df.observe(seen, F.count(F.lit(1)).alias("n")).write.mode("errorifexists") \
             .parquet(path)
         return path, int(seen.get.get("n", 0))
 
@@ -85,12 +87,12 @@ class TableStore:
          .coalesce(1).write.mode("append").parquet(f"{self.root}/_commits"))
 
     def replace(self, tables: dict[str, DataFrame], snapshot: bool = False,
-                sort_within: dict[str, list[str]] | None = None) -> list[TableVersion]:
+                cluster_by: dict[str, list[str]] | None = None) -> list[TableVersion]:
         """Write new versions of the given tables, then switch to all of them at once."""
         version = new_version()
         staged = []
         for name, df in tables.items():
-            path, rows = self.stage(name, df, version, (sort_within or {}).get(name))
+            path, rows = self.stage(name, df, version, (cluster_by or {}).get(name))
             staged.append(TableVersion(name, version, path, None, rows))
         self.commit(staged, snapshot=snapshot)
         return staged

@@ -7,7 +7,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from deckmart.plans import enrichment, loads, marts, resume
+from deckmart.plans import catalog, enrichment, loads, marts, resume
 from deckmart.sinks.table_store import TableStore
 
 
@@ -25,6 +25,43 @@ def test_replace_switches_whole_content(spark, tmp_path):
     assert store.read("t").count() == 3
 
 
+def test_clustered_files_hold_separate_key_ranges(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "ns"))
+    mixed = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("k")).repartition(5)
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")  # small files would be merged into one
+    try:
+        store.replace({"t": mixed}, cluster_by={"t": ["k"]})
+    finally:
+        spark.conf.set(merging, before)
+    spans = sorted((r.low, r.high) for r in store.read("t").groupBy(F.input_file_name()).agg(
+        F.min("k").alias("low"), F.max("k").alias("high")).collect())
+    assert len(spans) > 1 and all(a[1] < b[0] for a, b in zip(spans, spans[1:]))
+
+
+def test_load_counts_agree_with_the_tables(spark, sf001):
+    got = loads.load_counts(spark, sf001).first()
+    assert tuple(got) == (spark.read.parquet(f"{sf001}/bulk_cards.parquet").count(),
+                          catalog.catalog(spark, sf001).count(),
+                          enrichment.enrich_rows(spark, sf001).count())
+
+
+def test_colliding_headers_stop_a_load_and_keep_old_tables(spark, tmp_path):
+    from deckmart.sinks.destinations import publish_namespace
+    roots = {"local": str(tmp_path / "l")}
+
+    def publish(headers):
+        kids = spark.createDataFrame([("t", h) for h in headers], "child_table string, section_header string")
+        publish_namespace(spark, roots, ["local"], {"commanders": spark.range(len(headers))},
+                          children=kids, check_children=loads.fail_on_header_collisions)
+
+    publish(["New Cards"])
+    with pytest.raises(ValueError, match="collide"):
+        publish(["New Cards", "new cards"])
+    assert TableStore(spark, roots["local"]).read("commanders").count() == 1
+
+
 def test_failed_replace_keeps_previous_version(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "ns"))
     store.replace({"t": spark.range(5)})
@@ -71,7 +108,11 @@ def test_load_enriched_tables_link_and_count(spark, sf001, tmp_path):
     children = enrichment.unnest_children(spark, sf001)
     assert sum(v for k, v in out.items() if k != "commanders") == children.count()
     store = TableStore(spark, roots["local"])
-    root_ids = {r._row_id for r in store.read("commanders").collect()}
+    loaded = store.read("commanders")
+    cards = catalog.catalog(spark, sf001).where("card_details.commander")
+    assert rows(loaded.select("scryfall_id", "name", "mana_cost", "type_line", "oracle_text")) == \
+        rows(cards.select("scryfall_id", "name", "mana_cost", "type_line", "oracle_text"))
+    root_ids = {r._row_id for r in loaded.collect()}
     for name in store.list_tables():
         if name == "commanders":
             continue
