@@ -153,6 +153,21 @@ def all_spans(tagger: CharTagger, texts: list[str]) -> list[tuple[list[Span], li
     return result
 
 
+def _training_texts(docs: DataFrame, rows: int) -> list[str]:
+    """At most ``rows`` distinct texts that hold a digit or ``@``, the same ones on every run.
+
+    The texts with the smallest hashes are chosen by their hashes alone, so that only chosen
+    texts travel to the driver, however many partitions the table has.
+    """
+    able = docs.filter(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("order"), "text")
+    last = able.select("order").distinct().orderBy("order").limit(rows).agg(F.max("order")).first()[0]
+    if last is None:
+        return []
+    chosen = able.filter(F.col("order") <= last).select(
+        "order", F.substring("text", 1, 20_000).alias("text")).distinct().collect()
+    return [row["text"] for row in sorted(chosen)]
+
+
 def personal_data_report(docs: DataFrame, tagger: CharTagger | None = None,
                          sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """One row per document with counts, a digest of the rule spans, and all spans.
@@ -161,10 +176,7 @@ def personal_data_report(docs: DataFrame, tagger: CharTagger | None = None,
     one is trained on the rule spans of at most ``sample_rows`` texts that hold a digit.
     """
     if tagger is None:
-        sample = docs.filter(F.col("text").rlike("[0-9@]")).select(
-            F.xxhash64("doc_id").alias("order"), F.substring("text", 1, 20_000).alias("text")
-        ).orderBy("order", "text").limit(sample_rows).collect()
-        tagger = fit_tagger((row["text"], rule_spans(row["text"])) for row in sample)
+        tagger = fit_tagger((text, rule_spans(text)) for text in _training_texts(docs, sample_rows))
     shared = docs.sparkSession.sparkContext.broadcast(tagger)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
