@@ -1,9 +1,10 @@
 """Scan texts for secrets, and remove false positives with a random forest.
 
-Candidates are long runs of letters and digits.  Each gets features from its own characters
-(length, shares and changes of character class, words of the language in it), from whether
-it is part of a path or address, and from its neighbouring words.  A random forest trained
-from labelled findings then separates secrets from other long tokens.
+Candidates are values assigned to a credential's name, passwords in addresses, private key
+blocks, and long runs of letters and digits, alone or joined by ``/`` and ``.``.  Each gets
+features from its own characters (length, shares and changes of character class, words of
+the language in it), from whether it is part of a path or address, and from its neighbouring
+words.  A random forest trained from labelled findings then separates secrets from the rest.
 
 Everything is built from SQL expressions; texts never leave the JVM.
 """
@@ -20,10 +21,36 @@ from deckmart.llm.staging import staged, whole_text
 #: Findings of each label that the forest is trained on.
 TRAINING_ROWS = 5000
 
-_CANDIDATE = r"(?<![A-Za-z0-9_+-])(?=[A-Za-z_+-]*[0-9])[A-Za-z0-9_+-]{16,}"
-_KEY_WORD = r"(?i)(token|secret|passw|pwd|api.?key|access.?key|credential|auth)"
+#: Characters of a candidate's surroundings that are kept.
+CONTEXT = 160
+
+_BLANK = r"[\x20\x09-\x0D]+"
+_KEY_WORD = (r"(?i:token|secret|passw|passphrase|passcode|pass(?![a-z])|pwd|credential|auth(?!ors?(?![a-z]))"
+             r"|(?:api|access|private|account|signing|encryption).?key)")
+_KEY_BLOCK = (r"-----BEGIN [A-Z0-9 ]{0,40}PRIVATE KEY[A-Z ]{0,10}-----"
+              r"(?:(?:[^-]|-(?!----))*+-----END [A-Z0-9 ]{0,60}-----)?+")
+_URL_PASSWORD = r"(?<=:)(?<=://[^\s/:@]{0,100}:)[^\s/\"'<>]+(?=@)"
+# what stands between a name and its value; its end is checked first, as most words have none
+_SIGN = r"(?:[:=]{1,2}>?|>)\s{0,8}[\\\"'`]{0,3}(?:(?i:bearer|basic|token)\s{1,3})?"
+_SIGN_END = r"(?<=[\s:=>\"'`])(?<=[:=>\"'`]|[:=>]\s{1,8}|(?i:bearer|basic|token)\s{1,3})"
+_ASSIGNED = rf"{_SIGN_END}(?<={_KEY_WORD}[\w-]{{0,40}}[\\\"'`\])]{{0,4}}\s{{0,8}}{_SIGN})"
+_VALUE = (r"(?![\s:=>\"'`\\]|(?i:bearer|basic|token)\s)(?:"
+          r"(?<=\\\")[^\"\\\r\n]++(?=\\\")"
+          r"|(?<=\")(?:[^\"\\\r\n]|\\[^\r\n])++(?=\")"
+          r"|(?<=')(?:[^'\\\r\n]|\\[^\r\n])++(?=')"
+          r"|(?:(?![&;,]\w{1,40}=|[,;.)\]}]{0,3}(?:\s|\z)|[\"'`<])\S)++)")
+_RUN = r"(?<![A-Za-z0-9_+-])(?=[_+-]*[A-Za-z0-9])[A-Za-z0-9_+-]{16,}"
+_JOINED = (r"(?<![A-Za-z0-9_+/.-])(?=[_+/.-]*[A-Za-z0-9])"
+           r"[A-Za-z0-9_+/.-]{15,}(?<=[A-Za-z0-9_+/-])={0,2}")
+_CANDIDATE = f"{_KEY_BLOCK}|{_URL_PASSWORD}|{_ASSIGNED}{_VALUE}|{_JOINED}"
+# an address, a folder named in small letters, or a file or host ending
+_PATH = r"://|\\|@|www\.|(?:^|[\"'(=])[.~]{0,2}/|/[a-z_-]{2,}/|[a-z0-9]\.[a-z]{2,4}(?:[/:\"')]|$)"
+# a single word as in prose, or something that only stands for a value
+_PLAIN = r"^(?:[A-Za-z]?[a-z]*|[$%<{].*|[*.xX_-]+|(?i:null|none|nil|true|false|undefined))$"
+#: Stands for a candidate's start while words are counted.
+_MARK = "\x01"
 FEATURES = ["length", "digits", "uppers", "vowels", "changes", "distinct", "dictionary",
-            "in_path", "assigned", "quoted", "near_key", "near_words"]
+            "in_path", "assigned", "quoted", "near_key", "near_words", "plain", "own_form"]
 
 
 def _share(text: Column, kept: str) -> Column:
@@ -32,21 +59,41 @@ def _share(text: Column, kept: str) -> Column:
 
 
 def candidates(docs: DataFrame) -> DataFrame:
-    """(doc_id, word, finding, around, before, after): every candidate with its surroundings.
+    """(doc_id, word, finding, lead, after): every candidate with its surroundings.
 
-    ``word`` is the candidate's place among the blank-separated words of the whole text.
+    ``word`` is the place of the candidate's start among the blank-separated words of the
+    whole text.  ``lead`` has up to two words before that one and its part before the
+    candidate.  Long runs within a longer candidate are candidates of their own.  A value
+    without quotes ends at a blank.
     """
-    split = (docs.select("doc_id", whole_text(F.col("text")).alias("text"))
-             .filter(F.col("text").rlike(_CANDIDATE))
-             .select("doc_id", F.split("text", r"[\x20\x09-\x0D]+").alias("words")))
-    places = F.filter(F.sequence(F.lit(0), F.size("words") - 1),
-                      lambda k: F.get(F.col("words"), k).rlike(_CANDIDATE))
-    around = split.select("doc_id", "words", F.explode(places).alias("word")).select(
-        "doc_id", "word", F.get("words", F.col("word")).alias("around"),
-        F.concat_ws(" ", F.get("words", F.col("word") - 2), F.get("words", F.col("word") - 1)).alias("before"),
-        F.coalesce(F.get("words", F.col("word") + 1), F.lit("")).alias("after"))
-    return around.select("*", F.explode(F.regexp_extract_all("around", F.lit(_CANDIDATE), F.lit(0)))
-                         .alias("finding"))
+    text = F.col("text")
+    cut = (docs.select("doc_id", whole_text(text).alias("text")).filter(text.rlike(_CANDIDATE))
+           .select("doc_id", F.regexp_extract_all("text", F.lit(_CANDIDATE), F.lit(0)).alias("found"),
+                   F.split("text", _CANDIDATE, -1).alias("gaps")))
+    marked = F.array_join(F.zip_with("gaps", "found", lambda gap, finding: F.concat(
+        F.translate(gap, _MARK, "?"),
+        F.coalesce(F.concat(F.lit(_MARK), F.translate(finding, _MARK, "?")), F.lit("")))), "")
+    places = F.flatten(F.transform(F.split(marked, _BLANK), lambda word, k: F.array_repeat(
+        k, F.char_length(word) - F.char_length(F.translate(word, _MARK, "")))))
+    size = F.lit(CONTEXT)
+    ends = F.transform("gaps", lambda gap: F.right(gap, size))
+    starts = F.transform("gaps", lambda gap: F.left(gap, size))
+    earlier = F.concat(F.array(F.lit("")), F.transform("found", lambda f: F.right(f, size)))
+    rows = cut.select("doc_id", F.explode(F.arrays_zip(
+        F.col("found").alias("finding"), places.alias("word"), ends.alias("before"),
+        F.slice(starts, F.lit(2), F.size("gaps")).alias("after"), earlier.alias("earlier"))).alias("c"))
+    rows = rows.select("doc_id", "c.*").filter("finding is not null")
+    parts = F.when(F.col("finding").startswith("-----BEGIN "), F.array()).otherwise(F.filter(
+        F.regexp_extract_all("finding", F.lit(_RUN), F.lit(0)), lambda part: part != F.col("finding")))
+    rows = rows.select("*", F.explode(F.concat(F.array("finding"), parts)).alias("part"))
+    skipped = F.expr("substring_index(finding, part, 1)")
+    return rows.select(
+        "doc_id", (F.col("word") + F.size(F.split(skipped, _BLANK, -1)) - 1).alias("word"),
+        F.col("part").alias("finding"),
+        F.regexp_extract(F.right(F.concat("earlier", "before", skipped), size),
+                         r"(?:\S+\s+){0,2}\S*\z", 0).alias("lead"),
+        F.left(F.concat(F.expr("substr(finding, char_length(part) + char_length("
+                               "substring_index(finding, part, 1)) + 1)"), "after"), size).alias("after"))
 
 
 def with_features(found: DataFrame) -> DataFrame:
@@ -57,28 +104,37 @@ def with_features(found: DataFrame) -> DataFrame:
     runs = F.regexp_replace(kinds, r"(.)\1+", "$1")
     # letters in groups of four or more with a vowel read like words, not like random text
     wordlike = F.regexp_replace(F.lower(text), r"(?=[a-z]*[aeiou])[a-z]{4,}", "")
-    lead = F.concat_ws(" ", "before", F.expr("substring_index(around, finding, 1)"))
+    lead = F.col("lead")
+    around = F.concat(F.regexp_extract("lead", r"\S*\z", 0), F.left(text, F.lit(CONTEXT)),
+                      F.regexp_extract("after", r"^\S*", 0))
+    url_password = lead.rlike(r"://[^\s/:@]*:\z") & F.col("after").startswith("@")
     return found.select(
         "*", F.char_length(text).cast("double").alias("length"), _share(text, "0-9").alias("digits"),
         _share(text, "A-Z").alias("uppers"), _share(text, "aeiouAEIOU").alias("vowels"),
         (F.char_length(runs) / F.char_length(text)).alias("changes"),
         (F.size(F.array_distinct(F.split(text, ""))) / F.char_length(text)).alias("distinct"),
         (1 - F.char_length(wordlike) / F.char_length(text)).alias("dictionary"),
-        F.col("around").rlike(r"/|\\|@|www\.").cast("double").alias("in_path"),
-        lead.rlike(r"[=:]\s*[\"']?$").cast("double").alias("assigned"),
-        lead.rlike(r"[\"']$").cast("double").alias("quoted"),
+        around.rlike(_PATH).cast("double").alias("in_path"),
+        lead.rlike(rf"{_SIGN}\z").cast("double").alias("assigned"),
+        lead.rlike(r"[\"'`]\z").cast("double").alias("quoted"),
         lead.rlike(_KEY_WORD).cast("double").alias("near_key"),
-        F.concat_ws(" ", "before", "after").rlike(r"[a-z]{3,}").cast("double").alias("near_words"))
+        F.concat_ws(" ", "lead", "after").rlike(r"[a-z]{3,}").cast("double").alias("near_words"),
+        text.rlike(_PLAIN).cast("double").alias("plain"),
+        (url_password | text.startswith("-----BEGIN ")).cast("double").alias("own_form"))
 
 
 def rule_labels(found: DataFrame) -> DataFrame:
     """Label findings by how they are written, for tables without reviewed findings.
 
-    A mixed value assigned to a credential's name is a secret; a value of digits only, or
-    one in a path or address, is not.  Other findings stay unlabelled.
+    A mixed value assigned to a credential's name is a secret, and so are private key blocks
+    and passwords in addresses.  A value of digits only, a plain word or a stand-in such as
+    ``${NAME}`` without quotes, or one in a path or address, is not.  Other findings stay
+    unlabelled.
     """
-    secret = (F.col("assigned") == 1) & (F.col("near_key") == 1) & (F.col("digits") < 1)
+    named = (F.col("assigned") == 1) & (F.col("near_key") == 1)
+    secret = (F.col("own_form") == 1) | (named & (F.col("digits") < 1) & (F.col("plain") == 0))
     other = (F.col("digits") == 1) | (F.col("in_path") == 1) | (
+        (F.col("plain") == 1) & (F.col("quoted") == 0)) | (
         (F.col("assigned") == 0) & (F.col("near_key") == 0))
     return found.withColumn("label", F.when(secret, 1.0).when(other, 0.0)).filter("label is not null")
 
