@@ -114,15 +114,19 @@ def failed_enrichments(cat: DataFrame, api_calls: DataFrame,
 
 def enrich_rows(cat: DataFrame, api_calls: DataFrame,
                 outcomes: DataFrame | None = None) -> DataFrame:
-    """Every catalog commander with the 13 chosen replies as text columns.
+    """Every catalog commander with the 13 chosen replies as text columns."""
+    outcomes = outcomes if outcomes is not None else enrich_with_retry(api_calls)
+    return with_replies(catalog_commanders(cat), outcomes)
+
+
+def with_replies(cmd: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Commander rows, all their columns kept, with the 13 chosen replies.
 
     Replies are looked up only for commander names (a semi-join before the
     pivot) and pivoted with 13 conditional aggregates in one pass.  If any
     commander lacks a successful reply for any method, evaluating the result
     fails: the filter raises instead of silently emitting a partial row.
     """
-    outcomes = outcomes if outcomes is not None else enrich_with_retry(api_calls)
-    cmd = catalog_commanders(cat)
     names = cmd.select(F.col("name").alias("card_name")).distinct()
     replies = (outcomes.where(F.col("succeeded"))
                .join(names, "card_name", "left_semi")
@@ -138,8 +142,7 @@ def enrich_rows(cat: DataFrame, api_calls: DataFrame,
         F.lit("enrichment incomplete: no successful reply for every method of commander "),
         F.coalesce(F.col("name"), F.lit("<null>")))))
     return (joined.where(guard)
-            .select("oracle_id", "scryfall_id", "name", "edhrec_rank",
-                    *[F.col(f"{c}.body").alias(c) for c in ENRICHED_COLUMNS]))
+            .select(*cmd.columns, *[F.col(f"{c}.body").alias(c) for c in ENRICHED_COLUMNS]))
 
 
 def whole_number(text: Column) -> Column:
@@ -204,6 +207,16 @@ def parent_ids_by_name(roots: DataFrame) -> DataFrame:
                     root_row_id("_parent_key").alias("parent_id")))
 
 
+def children_of_roots(children: DataFrame, roots: DataFrame) -> DataFrame:
+    """A copy of every child row for each root row with its commander's name.
+
+    Root rows that share a name each own the whole reply; replies for names without
+    a root row are left out.  Row ids come from the root and the child key.
+    """
+    parents = roots.select(F.col("name").alias("card_name"), root_row_id("scryfall_id").alias("parent_id"))
+    return children.join(parents, "card_name").withColumn("row_id", stable_id("parent_id", "row_id"))
+
+
 def with_parent_ids(children: DataFrame, roots: DataFrame) -> DataFrame:
     """Children with the row id of their root row (null when no root has the name)."""
     return children.join(parent_ids_by_name(roots), "card_name", "left")

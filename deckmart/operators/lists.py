@@ -118,34 +118,3 @@ def orphan_list_rows(entries: DataFrame, commanders: DataFrame) -> DataFrame:
     return (entries.select("_dlt_id", "_dlt_parent_id", "list_field", "section_header", "name")
             .join(parents, "_dlt_parent_id", "left_anti")
             .select("_dlt_id", "_dlt_parent_id", "list_field", "section_header", "name"))
-
-
-CHILD_ROW_COLUMNS = {
-    "_parent_id": "parent_id", "name": "card_name", "sanitized": "card_slug",
-    "num_decks": "num_decks", "potential_decks": "potential_decks",
-    "synergy": "synergy_score", "cmc": "cmc", "type_line": "type_line",
-    "_list_idx": "list_idx",
-}
-TAGGED_SCHEMA = ("parent_id string, card_name string, card_slug string, num_decks bigint, "
-                 "potential_decks bigint, synergy_score double, cmc double, type_line string, "
-                 "recommendation_type string, list_priority int, list_idx bigint")
-
-
-def stack_child_tables(spark, child_tables: dict[str, DataFrame]) -> DataFrame:
-    """Stack already-split child tables (by name) into tagged rows.
-
-    For inputs that are loaded child tables rather than one long list table:
-    each known section's table is renamed, tagged and stacked by name.  A
-    section whose table is absent contributes no rows instead of failing.
-    """
-    out = spark.createDataFrame([], TAGGED_SCHEMA)
-    for s in SECTIONS:
-        df = child_tables.get(s.child_table)
-        if df is None:
-            continue
-        out = out.unionByName(
-            df.select(*[F.col(src).alias(dst) for src, dst in CHILD_ROW_COLUMNS.items()],
-                      F.lit(s.tag).alias("recommendation_type"),
-                      F.lit(s.priority).alias("list_priority"))
-            .select(*[c.split(" ")[0] for c in TAGGED_SCHEMA.split(", ")]))
-    return out

@@ -41,7 +41,8 @@ def commander_keys(commanders: DataFrame) -> DataFrame:
     """Commander id, name and row id, the side of the parent/child join."""
     return commanders.select(F.col("_dlt_id").alias("parent_id"),
                              F.col("oracle_id").alias("commander_oracle_id"),
-                             F.col("name").alias("commander_name"))
+                             F.col("name").alias("commander_name"),
+                             F.col("scryfall_id").alias("commander_print"))
 
 
 def commander_card_recs_ranked(commanders: DataFrame, entries: DataFrame) -> DataFrame:
@@ -57,7 +58,7 @@ def commander_card_recs_ranked(commanders: DataFrame, entries: DataFrame) -> Dat
             .select("commander_oracle_id", "commander_name", "card_name", "card_slug",
                     "num_decks", "potential_decks", inclusion_rate().alias("inclusion_rate"),
                     "synergy_score", "cmc", "type_line", "recommendation_type",
-                    "list_priority", "list_idx"))
+                    "list_priority", "list_idx", "commander_print"))
 
 
 def commander_card_recs(commanders: DataFrame, entries: DataFrame) -> DataFrame:
@@ -103,12 +104,13 @@ def best_row_per_card(recs_ranked: DataFrame) -> DataFrame:
     """The winning list row of every (commander, card); null names form one group.
 
     Winner: highest score (nulls last), then lowest list priority, then
-    lowest list position; remaining ties go to the smallest carried values,
-    so the result never depends on partitioning.
+    lowest list position; remaining ties go to the commander row with the lowest
+    print id and the smallest carried values, so the result never depends on
+    partitioning.
     """
     payload = ["commander_name", "card_slug", "cmc", "type_line", "inclusion_rate",
                "synergy_score", "recommendation_type", "num_decks", "potential_decks"]
-    key = _score_key() + [F.col("list_priority"), F.col("list_idx")]
+    key = _score_key() + [F.col("list_priority"), F.col("list_idx"), F.col("commander_print")]
     best = F.min(F.struct(*key, *[F.col(c) for c in payload])).alias("b")
     return (recs_ranked.groupBy("commander_oracle_id", "card_name").agg(best)
             .select("commander_oracle_id", "card_name", *[F.col(f"b.{c}").alias(c)
@@ -116,8 +118,8 @@ def best_row_per_card(recs_ranked: DataFrame) -> DataFrame:
 
 
 def order_card_recommendations(df: DataFrame) -> DataFrame:
-    """Commander ascending, then score descending with nulls last."""
-    return df.orderBy(F.asc("commander_oracle_id"), F.desc_nulls_last("synergy_score"))
+    """Commander ascending, then score descending with nulls last; equal scores by card name."""
+    return df.orderBy(F.asc("commander_oracle_id"), F.desc_nulls_last("synergy_score"), "card_name")
 
 
 def card_recommendations_unordered(commanders: DataFrame, entries: DataFrame,
@@ -224,7 +226,7 @@ def commander_recommendations_unordered(commanders: DataFrame, entries: DataFram
 
 def order_commander_recommendations(df: DataFrame) -> DataFrame:
     """Most played first (lowest rank), unranked commanders last."""
-    return df.orderBy(F.asc_nulls_last("edhrec_rank"))
+    return df.orderBy(F.asc_nulls_last("edhrec_rank"), *[c for c in COMMANDER_GROUP if c != "edhrec_rank"])
 
 
 def commander_recommendations(commanders: DataFrame, entries: DataFrame,

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from deckmart.operators import catalog as cat_ops
+from deckmart.operators import client_enrichment as client
 from deckmart.operators import enrichment as ops
 from deckmart.operators import nested
+from deckmart.plans.loads import stage_frame
 from deckmart.sources import tables
 
 
@@ -54,3 +56,30 @@ def flatten_commander_data(spark: SparkSession, source_dir: str) -> DataFrame:
 def infer_commander_data_schema(spark: SparkSession, source_dir: str) -> DataFrame:
     """Paths and JSON types seen in the free-form commander JSON."""
     return nested.infer_commander_data_schema(tables.commanders(spark, source_dir))
+
+
+#: How replayed calls are asked: as live ones, but without waiting between tries.
+REPLAY = client.Asking(sleep=lambda seconds: None)
+
+
+def full_commanders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The catalog's commanders with all their card fields."""
+    return cat_ops.catalog(tables.bulk_cards(spark, source_dir).where(cat_ops.is_commander()))
+
+
+def replayable_calls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a replaying client needs of the call log."""
+    return tables.api_calls(spark, source_dir).select(
+        "card_name", "method", "attempt", "http_status", "requested_at", "call_id", "body")
+
+
+def enrich_with_client(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Commanders with all card fields, 13 replies and the calls made, by replaying the call log.
+
+    The logged attempts take the place of the API: every call, retry and failure happens as it
+    did then, without asking the API again.  The calls are made once and their result is
+    written; readers of the returned rows make none.
+    """
+    asked = client.enrich_with_client_of(full_commanders(spark, source_dir), replayable_calls(spark, source_dir),
+                                         client.ReplayedCalls, REPLAY)
+    return stage_frame(spark, asked, "client-enrichment")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from deckmart.functions import child_table_name, stable_id
 from deckmart.operators import catalog as cat_ops
 from deckmart.operators import client_enrichment as client
+from deckmart.operators import data_tests
 from deckmart.operators import enrichment as enr
 from deckmart.operators import lists as list_ops
 from deckmart.operators import recommendations as recs
@@ -34,6 +35,11 @@ LOG = logging.getLogger("deckmart.loads")
 MART_CLUSTERING = {"card_recommendations": ["commander_oracle_id", "card_name"],
                    "commander_recommendations": ["edhrec_rank", "oracle_id"]}
 
+CHILD_ROWS = ("_row_id string, _parent_id string, _list_idx bigint, card_name string, "
+              "list_field string, section_header string, name string, sanitized string, "
+              "num_decks bigint, potential_decks bigint, synergy double, cmc double, "
+              "type_line string")
+
 CATALOG_COLUMNS = ["scryfall_id" if c == "id" else c for c in CATALOG_FIELDS] + ["card_details"]
 
 
@@ -115,6 +121,17 @@ def build_marts(spark: SparkSession, source_dir: str, root: str | None = None) -
     return write_marts(spark, commanders, entries, cat, root or published_dir(spark, "marts"))
 
 
+def run_data_tests(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Rebuild both marts, then test them and the loaded tables: one row per test."""
+    root = root or scratch_dir(spark, "tested-marts")
+    build_marts(spark, source_dir, root)
+    marts = TableStore(spark, root)
+    return data_tests.recommendation_tests(
+        cat_ops.catalog(tables.bulk_cards(spark, source_dir), "oracle_id"),
+        tables.commanders(spark, source_dir), tables.list_entries(spark, source_dir),
+        marts.read("card_recommendations"), marts.read("commander_recommendations"))
+
+
 # -- enrichment load --------------------------------------------------------
 
 def enrichment_tables(roots: DataFrame, children: DataFrame, cat: DataFrame,
@@ -122,11 +139,12 @@ def enrichment_tables(roots: DataFrame, children: DataFrame, cat: DataFrame,
     """The root table and the child rows (tagged with their child table) of a load.
 
     Parent ids come from the catalog's commanders, which have the names and keys of
-    ``roots``, so the replies are not gathered a second time for them.
+    ``roots``, so the replies are not gathered a second time for them.  Commanders that
+    share a name each get their own copy of its child rows.
     """
     root = (roots.withColumn("_load_id", F.lit(load_id))
             .withColumn("_row_id", enr.root_row_id("scryfall_id")))
-    kids = (enr.with_parent_ids(children, enr.catalog_commanders(cat))
+    kids = (enr.children_of_roots(children, enr.catalog_commanders(cat))
             .select(F.col("row_id").alias("_row_id"), F.col("parent_id").alias("_parent_id"),
                     F.col("list_idx").alias("_list_idx"), "card_name", "list_field",
                     "section_header", "name", "sanitized", "num_decks", "potential_decks",
@@ -139,13 +157,6 @@ def enrichment_tables(roots: DataFrame, children: DataFrame, cat: DataFrame,
     return root, kids
 
 
-def with_card_fields(roots: DataFrame, bulk: DataFrame) -> DataFrame:
-    """Put the remaining catalog fields of each commander's card beside its replies."""
-    cards = cat_ops.catalog(bulk.where(cat_ops.is_commander())).drop("card_details")
-    more = [c for c in cards.columns if c not in roots.columns]
-    return roots.join(cards.select("scryfall_id", *more), "scryfall_id", "left")
-
-
 def fail_on_header_collisions(children: DataFrame) -> None:
     """Raise when two distinct headers of one field map to one child table name."""
     clash = (children.select(CHILD_PARTITION, "section_header").distinct()
@@ -195,20 +206,18 @@ def _publish_enrichment(spark, source_dir, roots, order, load_id=None, outcomes=
     client when ``client_factory`` is given, else from the call log; either
     way they are staged once before the root and child tables read them.
     """
-    bulk = tables.bulk_cards(spark, source_dir)
-    cat = cat_ops.catalog(bulk, *cat_ops.COMMANDER_COLUMNS)
+    cat = cat_ops.catalog(tables.bulk_cards(spark, source_dir).where(cat_ops.is_commander()))
     if client_factory is not None:
         # one pass of client calls, staged before anything reads it twice
-        root_rows = stage_frame(spark, client.enrich_commanders_with_client(
-            cat, client_factory, partitions=partitions), "client-replies")
+        root_rows = stage_frame(spark, client.enrich_with_client(
+            cat, client_factory, partitions=partitions).drop("calls"), "client-replies")
         outcomes = client.replies_as_outcomes(root_rows)
     else:
         calls = tables.api_calls(spark, source_dir)
         if outcomes is None:
             outcomes = stage_frame(spark, enr.enrich_with_retry(calls), "call-outcomes")
-        root_rows = enr.enrich_rows(cat, calls, outcomes)
-    children = enr.unnest_children(outcomes)
-    root, kids = enrichment_tables(with_card_fields(root_rows, bulk), children, cat,
+        root_rows = enr.with_replies(cat, outcomes)
+    root, kids = enrichment_tables(root_rows, enr.unnest_children(outcomes), cat,
                                    load_id or new_load_id())
     return publish_namespace(spark, roots, order, {"commanders": root}, children=kids,
                              check_children=fail_on_header_collisions)
@@ -240,7 +249,7 @@ def refresh_all(spark: SparkSession, source_dir: str, root: str | None = None) -
     The bulk file is looked up in the latest manifest first; the job stops if
     it has no Oracle Cards entry.  Returns the card mart.
     """
-    manifests.latest_bulk_uri(tables.card_manifests(spark, source_dir)).collect()
+    manifests.latest_bulk_uri(tables.refresh_manifests(spark, source_dir)).collect()
     return card_mart_of_crawl(spark, source_dir, root or scratch_dir(spark, "refresh"))
 
 
@@ -252,14 +261,9 @@ def card_mart_of_crawl(spark: SparkSession, source_dir: str, base: str) -> DataF
     root_rows = enr.enrich_rows(cat, calls, outcomes)
     children = enr.unnest_children(outcomes)
     root_tbl, kids = enrichment_tables(root_rows, children, cat, new_load_id())
-    commanders = root_tbl.select(F.col("_row_id").alias("_dlt_id"), "oracle_id", "name")
-    entries = kids.select(F.col("_row_id").alias("_dlt_id"),
-                          F.col("_parent_id").alias("_dlt_parent_id"),
-                          F.col("_list_idx").alias("_dlt_list_idx"), "list_field",
-                          "section_header", "name", "sanitized", "num_decks",
-                          "potential_decks", "synergy", "cmc", "type_line")
     store = TableStore(spark, f"{base}/main")
-    store.replace({"catalog": cat, "commanders": commanders, "list_entries": entries})
+    store.replace({"catalog": cat, "commanders": commander_rows(root_tbl),
+                   "list_entries": list_entry_rows(kids)})
     cat_s, cmd_s, ent_s = (store.read("catalog"), store.read("commanders"),
                            store.read("list_entries"))
     write_marts(spark, cmd_s, ent_s, cat_s, f"{base}/marts")
@@ -267,6 +271,19 @@ def card_mart_of_crawl(spark: SparkSession, source_dir: str, base: str) -> DataF
                                            .read("card_recommendations"))
 
 
+def commander_rows(root: DataFrame) -> DataFrame:
+    """Rows of a loaded root table under the names that the marts read."""
+    return root.select(F.col("_row_id").alias("_dlt_id"), "oracle_id", "name", "scryfall_id")
+
+
+def list_entry_rows(kids: DataFrame) -> DataFrame:
+    """Loaded child rows of all sections under the names that the marts read."""
+    return kids.select(F.col("_row_id").alias("_dlt_id"), F.col("_parent_id").alias("_dlt_parent_id"),
+                       F.col("_list_idx").alias("_dlt_list_idx"), "list_field", "section_header",
+                       "name", "sanitized", "num_decks", "potential_decks", "synergy", "cmc",
+                       "type_line")
+
+
 # -- reports ----------------------------------------------------------------
 
 def load_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -359,42 +376,14 @@ def marts_from_namespaces(spark: SparkSession, catalog_root: str, enrichment_roo
                           marts_root: str) -> DataFrame:
     """Build both marts from the loaded catalog and enrichment namespaces.
 
-    Reads ``oracle_cards`` from the catalog namespace and ``commanders`` plus
-    its child tables from the enrichment namespace (one query over both),
-    stacks the twelve known child tables, and replaces both marts.  Returns
-    ``(mart, rows)``.
+    Reads ``oracle_cards`` from the catalog namespace, and ``commanders`` and the child
+    tables of all sections (one folder, read once) from the enrichment namespace.  Replaces
+    both marts and returns ``(mart, rows)``.
     """
-    cat = TableStore(spark, catalog_root).read("oracle_cards")
-    ns = TableStore(spark, enrichment_root)
-    names = ns.list_tables()
-    commanders = ns.read("commanders").select(F.col("_row_id").alias("_dlt_id"),
-                                              "oracle_id", "name")
-    children = {n: ns.read(n) for n in names if n != "commanders"}
-    tagged = list_ops.stack_child_tables(spark, children)
-    store = TableStore(spark, marts_root)
-    recs_rows = tagged.join(recs.commander_keys(commanders), "parent_id", "inner").select(
-        "commander_oracle_id", "commander_name", "card_name", "card_slug", "num_decks",
-        "potential_decks", recs.inclusion_rate().alias("inclusion_rate"), "synergy_score",
-        "cmc", "type_line", "recommendation_type", "list_priority", "list_idx")
-    card = (recs.best_row_per_card(recs_rows).join(recs.catalog_by_name(cat), "card_name", "left")
-            .select(*recs.CARD_RECOMMENDATIONS))
-    groups = (recs.stg_commanders(commanders, cat)
-              .select("oracle_id", F.col("name").alias("commander_name"), "mana_cost", "cmc",
-                      "type_line", "oracle_text", "rarity", "edhrec_rank", "set_name")
-              .distinct())
-    stats = recs.commander_stats(recs_rows)
-    commander = groups.join(stats, "oracle_id", "left").select(
-        *recs.COMMANDER_GROUP,
-        F.coalesce("num_recommended_cards", F.lit(0)).cast("bigint")
-        .alias("num_recommended_cards"),
-        F.coalesce("num_high_synergy_cards", F.lit(0)).cast("bigint")
-        .alias("num_high_synergy_cards"),
-        "avg_synergy_score")
-    written = store.replace({"card_recommendations": card,
-                             "commander_recommendations": commander},
-                            cluster_by=MART_CLUSTERING)
-    return spark.createDataFrame([(v.table_name, v.rows) for v in written],
-                                 "mart string, rows bigint")
+    loaded = TableStore(spark, enrichment_root)
+    return write_marts(spark, commander_rows(loaded.read("commanders")),
+                       list_entry_rows(loaded.read_parts(CHILD_ROWS)),
+                       TableStore(spark, catalog_root).read("oracle_cards"), marts_root)
 
 
 def marts_from_loads(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:

@@ -140,6 +140,15 @@ class TableStore:
             df = df.where(F.col(CHILD_PARTITION) == v.part_value).drop(CHILD_PARTITION)
         return df
 
+    def read_parts(self, schema: str) -> DataFrame:
+        """The rows of all current child tables in one frame; empty when there are none."""
+        parts = [v for v in self.current().values() if v.part_value is not None]
+        if not parts:
+            return self.spark.createDataFrame([], schema)
+        named = F.col(CHILD_PARTITION).isin([v.part_value for v in parts])
+        return self.spark.read.schema(f"{schema}, {CHILD_PARTITION} string").parquet(
+            *sorted({v.path for v in parts})).where(named).drop(CHILD_PARTITION)
+
     def table_rows(self) -> DataFrame:
         """``(table_name, rows)`` of every visible table."""
         rows = [(v.table_name, v.rows) for v in self.current().values()]

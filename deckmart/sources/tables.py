@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 PROJECT_TABLES = ("card_manifests", "bulk_cards", "commanders",
-                  "commander_list_entries", "api_calls", "crawl_history")
+                  "commander_list_entries", "api_calls", "refresh_manifests", "crawl_history")
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -36,3 +36,8 @@ def api_calls(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def card_manifests(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_table(spark, source_dir, "card_manifests")
+
+
+def refresh_manifests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The manifest that each refresh run started from."""
+    return read_table(spark, source_dir, "refresh_manifests")

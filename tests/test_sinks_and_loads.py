@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from deckmart.plans import catalog, enrichment, loads, marts, resume
+from deckmart.schemas import API_METHODS, BULK_CARD
 from deckmart.sinks.table_store import TableStore
+from tests.builders import CALLS_DDL, bulk_card
 
 
 def rows(df):
@@ -105,8 +108,9 @@ def test_load_enriched_tables_link_and_count(spark, sf001, tmp_path):
     out = {r.table_name: r.rows for r in
            loads.load_enriched(spark, sf001, roots=roots, destination="local").collect()}
     assert out["commanders"] == enrichment.enrich_rows(spark, sf001).count()
-    children = enrichment.unnest_children(spark, sf001)
-    assert sum(v for k, v in out.items() if k != "commanders") == children.count()
+    names = enrichment.enrich_rows(spark, sf001).select(F.col("name").alias("card_name"))
+    owned = enrichment.unnest_children(spark, sf001).join(names, "card_name")
+    assert sum(v for k, v in out.items() if k != "commanders") == owned.count()
     store = TableStore(spark, roots["local"])
     loaded = store.read("commanders")
     cards = catalog.catalog(spark, sf001).where("card_details.commander")
@@ -117,7 +121,32 @@ def test_load_enriched_tables_link_and_count(spark, sf001, tmp_path):
         if name == "commanders":
             continue
         parents = {r._parent_id for r in store.read(name).select("_parent_id").collect()}
-        assert parents - {None} <= root_ids
+        assert parents <= root_ids
+
+
+def test_commanders_of_one_name_own_their_replies(spark, tmp_path):
+    """Two commanders share a name; one logged name has no card.  All rows are made up."""
+    source = str(tmp_path / "source")
+    cards = [bulk_card("c1", "Aster", commander=True, card_id="p1"),
+             bulk_card("c2", "Aster", commander=True, card_id="p2")]
+    at, reply = dt.datetime(2026, 1, 1), '{"Top Cards": [{"name": "Ring", "synergy": 0.5}, {"name": "Bolt"}]}'
+    calls = [(k, name, method, 1, at, at, 200, None, reply if method == "get_top_cards" else "{}", 1)
+             for k, (name, method) in enumerate((n, m) for n in ("Aster", "Nobody") for m in API_METHODS)]
+    spark.createDataFrame(cards, BULK_CARD).write.parquet(f"{source}/bulk_cards.parquet")
+    spark.createDataFrame(calls, CALLS_DDL).write.parquet(f"{source}/api_calls.parquet")
+    roots = {"local": str(tmp_path / "l")}
+    out = loads.load_enriched(spark, source, roots=roots, destination="local").collect()
+    assert [tuple(r) for r in out] == [("commanders", 2), ("commanders__top_cards__top_cards", 4)]
+    store = TableStore(spark, roots["local"])
+    roots_read = {r._row_id: r for r in store.read("commanders").collect()}
+    assert {r.card_details.commander for r in roots_read.values()} == {True}
+    kids = store.read("commanders__top_cards__top_cards").collect()
+    assert len({k._row_id for k in kids}) == 4
+    assert sorted((roots_read[k._parent_id].scryfall_id, k.name) for k in kids) == [
+        ("p1", "Bolt"), ("p1", "Ring"), ("p2", "Bolt"), ("p2", "Ring")]
+    mart = loads.card_mart_of_crawl(spark, source, str(tmp_path / "crawl")).collect()
+    assert [(r.commander_oracle_id, r.card_name) for r in mart] == [
+        ("c1", "Ring"), ("c1", "Bolt"), ("c2", "Ring"), ("c2", "Bolt")]
 
 
 def test_resume_after_stop_equals_uninterrupted_run(spark, sf001, tmp_path):
