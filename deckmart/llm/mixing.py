@@ -92,16 +92,19 @@ def _repetition_rule(drawn: DataFrame, targets: DataFrame) -> DataFrame:
         .withColumn("upto", F.sum("words").over(Window.partitionBy("source").orderBy("draw")))
         .filter(F.col("upto") - F.col("words") / 2 <= F.col("left"))
         .groupBy("source").agg(F.max("draw").alias("last")))
+    # the draws of all lower bins are taken once more, and in the bin itself those up to ``last``
     cuts = edges.alias("e").join(near.alias("n"), F.expr("e.source <=> n.source"), "left").select(
-        F.col("e.source").alias("source"),
-        F.coalesce("last", F.shiftleft(F.col("bin").cast("long"), _EDGE_BITS) - 1).alias("cut"))
+        F.col("e.source").alias("source"), "last",
+        F.shiftleft(F.col("bin").cast("long"), _EDGE_BITS).alias("edge"))
     return staged(
         rule.alias("r").join(cuts.alias("c"), F.expr("r.source <=> c.source"), "left")
-        .select("r.source", "source_size", "target", "whole", "cut"), "mix-rule")
+        .select("r.source", "source_size", "target", "whole", "edge", "last"), "mix-rule")
 
 
 def _repetitions() -> Column:
-    return F.col("whole") + F.coalesce((F.col("draw") <= F.col("cut")).cast("long"), F.lit(0))
+    once_more = F.coalesce(F.col("draw") < F.col("edge"), F.lit(False)) | F.coalesce(
+        F.col("draw") <= F.col("last"), F.lit(False))
+    return F.col("whole") + once_more.cast("long")
 
 
 def mix_report(docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = 3,
@@ -124,7 +127,11 @@ def mix_report(docs: DataFrame, weights: DataFrame | None = None, max_epochs: in
 
 def mix_documents(docs: DataFrame, weights: DataFrame | None = None, max_epochs: int = 3,
                   seed: int = 17) -> DataFrame:
-    """The mixed corpus: every document as often as the mix takes it, columns unchanged."""
+    """The mixed corpus: every document as often as the mix takes it, columns unchanged.
+
+    Documents without words are left out where their source is taken less than once; see
+    ``mix_report`` for nulls, repeated rows and empty tables.
+    """
     drawn = staged(docs.select("source", word_count(F.col("text")).alias("size"),
                                _draw(seed, "doc_id", "text").alias("draw")), "mix-draws")
     sizes = drawn.groupBy("source").agg(F.sum("size").alias("words"))

@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_left
 from collections.abc import Iterable, Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -20,11 +22,14 @@ from pyspark.sql import DataFrame, functions as F
 from deckmart.llm.tagger import CharTagger, char_classes
 
 KINDS = ("email", "ip", "card", "phone")
-SAMPLE_ROWS = 600
+#: The tagger trains on at most so many passages of so many characters.
+SAMPLE_ROWS, PASSAGE = 600, 4_000
 _WINDOW, _STRIDE, _BATCH = 64, 32, 2048
 
-_EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-_IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# The first run is read whole whether or not the rest follows, so that a run of any length is
+# read once; matches without the rest are no addresses.
+_EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++)?")
+_IP = re.compile(r"[0-9]++((\.[0-9]++){3})?")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _TRIGGER = re.compile(r"[0-9@]+")
@@ -46,11 +51,11 @@ def rule_spans(text: str) -> list[Span]:
     """Spans by fixed rules, by kind and start; matches that fail a check are dropped."""
     spans: list[Span] = []
     if "@" in text:
-        spans += [("email", *m.span()) for m in _EMAIL.finditer(text)]
+        spans += [("email", *m.span()) for m in _EMAIL.finditer(text) if m[1]]
     if not _TRIGGER.search(text):
         return spans
-    spans += [("ip", *m.span()) for m in _IP.finditer(text)
-              if all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split("."))]
+    spans += [("ip", *m.span()) for m in _IP.finditer(text) if m[1] and all(
+        len(p) <= 3 and int(p or 0) <= 255 for p in (part.lstrip("0") for part in m[0].split(".")))]
     for match in _CARD.finditer(text):
         if match.end() - match.start() >= 16:
             digits = _NOT_DIGIT.sub("", match[0])
@@ -147,25 +152,27 @@ def all_spans(tagger: CharTagger, texts: list[str]) -> list[tuple[list[Span], li
     unsure = [k for k, text in enumerate(texts) if _TRIGGER.search(text)]
     result = [(spans, spans) for spans in rules]
     for k, extra in zip(unsure, tagged_spans(tagger, [texts[k] for k in unsure])):
-        new = [s for s in extra if s[2] - s[1] >= 6
-               and not any(s[1] < end and start < s[2] for _, start, end in rules[k])]
+        known = sorted(rules[k], key=lambda s: s[1])
+        starts, reach = [s[1] for s in known], list(accumulate((s[2] for s in known), max))
+        before = [(s, bisect_left(starts, s[2])) for s in extra if s[2] - s[1] >= 6]
+        new = [s for s, n in before if not n or reach[n - 1] <= s[1]]
         result[k] = (rules[k], sorted(rules[k] + new, key=lambda s: (KINDS.index(s[0]), s[1])))
     return result
 
 
 def _training_texts(docs: DataFrame, rows: int) -> list[str]:
-    """At most ``rows`` distinct texts that hold a digit or ``@``, the same ones on every run.
+    """At most ``rows`` distinct passages that hold a digit or ``@``, the same ones on every run.
 
-    The texts with the smallest hashes are chosen by their hashes alone, so that only chosen
-    texts travel to the driver, however many partitions the table has.
+    Whole texts are cut into passages, and those with the smallest hashes are chosen by their
+    hashes alone, so that only chosen passages travel to the driver, however many there are.
     """
-    able = docs.filter(F.col("text").rlike("[0-9@]")).select(F.xxhash64("text").alias("order"), "text")
+    cut = F.regexp_extract_all("text", F.lit(f"(?s).{{1,{PASSAGE}}}"), F.lit(0))
+    able = docs.select(F.explode(cut).alias("text")).filter(F.col("text").rlike("[0-9@]")).select(
+        F.xxhash64("text").alias("order"), "text")
     last = able.select("order").distinct().orderBy("order").limit(rows).agg(F.max("order")).first()[0]
     if last is None:
         return []
-    chosen = able.filter(F.col("order") <= last).select(
-        "order", F.substring("text", 1, 20_000).alias("text")).distinct().collect()
-    return [row["text"] for row in sorted(chosen)]
+    return [row["text"] for row in sorted(able.filter(F.col("order") <= last).distinct().collect())]
 
 
 def personal_data_report(docs: DataFrame, tagger: CharTagger | None = None,
@@ -173,7 +180,8 @@ def personal_data_report(docs: DataFrame, tagger: CharTagger | None = None,
     """One row per document with counts, a digest of the rule spans, and all spans.
 
     Positions count characters, ends are exclusive; null texts are empty.  Without a tagger,
-    one is trained on the rule spans of at most ``sample_rows`` texts that hold a digit.
+    one is trained on the rule spans of at most ``sample_rows`` passages that hold a digit.
+    Repeated rows are treated alike, and an empty table gives no rows.
     """
     if tagger is None:
         tagger = fit_tagger((text, rule_spans(text)) for text in _training_texts(docs, sample_rows))
