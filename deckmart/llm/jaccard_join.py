@@ -37,7 +37,7 @@ SHINGLE = 5
 PERCENT = 80
 FRAGMENTS = 8
 #: Shingles that one task packs before it sends them on, and that one range should hold.
-_PACK, _RANGE = 3_000_000, 2_000_000
+_PACK, _RANGE = 1_500_000, 1_000_000
 _FACTORS = np.random.default_rng(5).integers(1, 1 << 63, SHINGLE, dtype=np.uint64) | np.uint64(1)
 
 
@@ -112,18 +112,24 @@ def _pack(sets: list[np.ndarray], keys: list[int], bits: int) -> pa.RecordBatch:
 
 def _shared_in_range(rows: pd.DataFrame) -> pd.DataFrame:
     """The shingles of one hash range that two or more classes have, per class."""
-    classes, sizes, shingles = [], [], []
-    for row in rows.itertuples():
-        owner = np.frombuffer(row.owner, np.uint16)
-        classes.append(np.frombuffer(row.classes, np.int64)[owner])
-        sizes.append(np.frombuffer(row.sizes, np.int32)[owner])
-        shingles.append(np.frombuffer(row.low, np.uint32).astype(np.int64)
-                        | np.frombuffer(row.high, np.uint16).astype(np.int64) << 32)
-    classes, sizes, shingles = map(np.concatenate, (classes, sizes, shingles))
+    shingles = np.concatenate([np.frombuffer(row.low, np.uint32).astype(np.int64)
+                               | np.frombuffer(row.high, np.uint16).astype(np.int64) << 32
+                               for row in rows.itertuples()])
     order = np.argsort(shingles)
     repeated = np.diff(shingles[order]) == 0
-    order = order[np.append(repeated, False) | np.append(False, repeated)]
-    classes, sizes, shingles = classes[order], sizes[order], shingles[order]
+    shared = np.zeros(len(shingles), bool)
+    shared[order[np.append(repeated, False) | np.append(False, repeated)]] = True
+    del order, repeated
+    shingles = shingles[shared]
+    # most shingles end here; only for the others are the classes unpacked
+    classes, sizes, start = [], [], 0
+    for row in rows.itertuples():
+        owner = np.frombuffer(row.owner, np.uint16)
+        kept = owner[shared[start:start + len(owner)]]
+        classes.append(np.frombuffer(row.classes, np.int64)[kept])
+        sizes.append(np.frombuffer(row.sizes, np.int32)[kept])
+        start += len(owner)
+    classes, sizes = np.concatenate(classes), np.concatenate(sizes)
     order = np.lexsort((classes, shingles))
     classes, sizes, shingles = classes[order], sizes[order], shingles[order]
     new = np.append(True, (np.diff(classes) != 0) | (np.diff(shingles) != 0))[:len(classes)]
