@@ -24,6 +24,7 @@ from deckmart.functions import round_half_away
 from deckmart.operators.catalog import stg_oracle_cards
 from deckmart.operators.lists import tagged_list_rows
 from deckmart.schemas import CARD_RECOMMENDATIONS, COMMANDER_GROUP, SECTION_TAGS
+from deckmart.sinks.scratch import stage_frame
 
 RECS_COLUMNS = ["commander_oracle_id", "commander_name", "card_name", "card_slug",
                 "num_decks", "potential_decks", "inclusion_rate", "synergy_score", "cmc",
@@ -75,11 +76,29 @@ def _score_key(score: str = "synergy_score") -> list[Column]:
 
 def rank_cards_by_synergy(commanders: DataFrame, entries: DataFrame) -> DataFrame:
     """Position of each row within its (commander, card) by score, priority, position."""
-    recs = commander_card_recs_ranked(commanders, entries)
-    w = (Window.partitionBy("commander_oracle_id", "card_name")
-         .orderBy(F.desc_nulls_last("synergy_score"), "list_priority", "list_idx"))
-    return recs.select("commander_oracle_id", "card_name", "recommendation_type",
-                       "synergy_score", "list_idx", F.row_number().over(w).alias("rn"))
+    rows = commander_card_recs_ranked(commanders, entries).select(
+        "commander_oracle_id", "card_name", "recommendation_type", "synergy_score", "list_idx",
+        "list_priority")
+    order = [F.desc_nulls_last("synergy_score"), F.asc("list_priority"), F.asc("list_idx")]
+    return numbered(rows, ["commander_oracle_id", "card_name"], order, "rn").drop("list_priority")
+
+
+def numbered(rows: DataFrame, group: list[str], order: list[Column], name: str) -> DataFrame:
+    """Add ``row_number`` within ``group`` by ``order``; no task holds a whole group.
+
+    Rows are dealt to ranges of (group, order) and written.  Each range numbers its own part of
+    a group, and adds how many rows of the group lie in the ranges before it.
+    """
+    ranged = stage_frame(rows.sparkSession, rows.repartitionByRange(*group, *order).withColumn(
+        "_range", F.spark_partition_id()), "ranked-rows")
+    before = Window.partitionBy(*group).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = ranged.groupBy(*group, "_range").count().select(
+        *[F.col(c).alias(f"_{c}") for c in group], F.col("_range").alias("_of"),
+        F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_offset"))
+    own = ranged.withColumn("_place", F.row_number().over(Window.partitionBy(*group, "_range").orderBy(*order)))
+    same = [F.col(c).eqNullSafe(F.col(f"_{c}")) for c in group]
+    return own.join(offsets.where("_offset > 0"), [F.col("_range") == F.col("_of"), *same], "left").select(
+        *rows.columns, (F.col("_place") + F.coalesce("_offset", F.lit(0))).cast("int").alias(name))
 
 
 def catalog_by_name(cat: DataFrame) -> DataFrame:
@@ -206,16 +225,24 @@ def commander_recommendations_unordered(commanders: DataFrame, entries: DataFram
     kept commanders are joined and aggregated, so asking for a handful of
     commanders never aggregates the whole list table.
     """
-    groups = (stg_commanders(commanders, cat)
-              .select("oracle_id", F.col("name").alias("commander_name"), "mana_cost", "cmc",
-                      "type_line", "oracle_text", "rarity", "edhrec_rank", "set_name"))
+    groups = commander_groups(commanders, cat)
     if group_filter is not None:
         groups = groups.where(group_filter)
         commanders = commanders.join(groups.select("oracle_id").distinct(), "oracle_id",
                                      "left_semi")
-    groups = groups.distinct()
-    stats = commander_stats(commander_card_recs(commanders, entries))
-    return (groups.join(stats, "oracle_id", "left")
+    return with_commander_stats(groups, commander_stats(commander_card_recs(commanders, entries)))
+
+
+def commander_groups(commanders: DataFrame, cat: DataFrame) -> DataFrame:
+    """The nine descriptive columns of every commander, rows repeated."""
+    return stg_commanders(commanders, cat).select(
+        "oracle_id", F.col("name").alias("commander_name"), "mana_cost", "cmc", "type_line",
+        "oracle_text", "rarity", "edhrec_rank", "set_name")
+
+
+def with_commander_stats(groups: DataFrame, stats: DataFrame) -> DataFrame:
+    """The commander mart: distinct groups with their counts, 0 where there are none."""
+    return (groups.distinct().join(stats, "oracle_id", "left")
             .select(*COMMANDER_GROUP,
                     F.coalesce("num_recommended_cards", F.lit(0)).cast("bigint")
                     .alias("num_recommended_cards"),

@@ -8,7 +8,7 @@ from deckmart.operators import catalog as cat_ops
 from deckmart.operators import client_enrichment as client
 from deckmart.operators import enrichment as ops
 from deckmart.operators import nested
-from deckmart.plans.loads import stage_frame
+from deckmart.sinks.scratch import stage_frame
 from deckmart.sources import tables
 
 

@@ -24,6 +24,7 @@ from deckmart.operators import recommendations as recs
 from deckmart.schemas import BULK_CARD, CATALOG_FIELDS
 from deckmart.session import published_dir, scratch_dir
 from deckmart.sinks.destinations import publish_namespace, resolve_destinations
+from deckmart.sinks.scratch import stage_frame
 from deckmart.sinks.table_store import CHILD_PARTITION, TableStore
 from deckmart.sources import manifests, tables
 
@@ -186,18 +187,6 @@ def load_enriched(spark: SparkSession, source_dir: str, roots: dict[str, str] |
                                  "table_name string, rows bigint")
 
 
-def stage_frame(spark: SparkSession, df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` once to a fresh folder under the shared checkpoint root and read it back.
-
-    Used where one intermediate feeds several outputs: it is computed once,
-    and the lineage of everything downstream starts at the written copy, so a
-    lost executor re-reads files instead of recomputing the whole chain.
-    """
-    path = f"{scratch_dir(spark, purpose)}/data"
-    df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
-
-
 def _publish_enrichment(spark, source_dir, roots, order, load_id=None, outcomes=None,
                         client_factory=None, partitions=None):
     """Build the root and child tables of an enrichment load and publish them.
@@ -253,20 +242,22 @@ def refresh_all(spark: SparkSession, source_dir: str, root: str | None = None) -
     return card_mart_of_crawl(spark, source_dir, root or scratch_dir(spark, "refresh"))
 
 
-def card_mart_of_crawl(spark: SparkSession, source_dir: str, base: str) -> DataFrame:
-    """Load the catalog and the logged replies below ``base``; build and return the card mart."""
-    calls = tables.api_calls(spark, source_dir)
-    outcomes = stage_frame(spark, enr.enrich_with_retry(calls), "call-outcomes")
+def crawl_tables(spark: SparkSession, source_dir: str, base: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Load the catalog and the logged replies below ``base``: catalog, commanders, list entries."""
+    outcomes = stage_frame(spark, enr.enrich_with_retry(tables.api_calls(spark, source_dir)), "call-outcomes")
     cat = cat_ops.catalog(read_bulk_declared(spark, source_dir))
-    root_rows = enr.enrich_rows(cat, calls, outcomes)
-    children = enr.unnest_children(outcomes)
-    root_tbl, kids = enrichment_tables(root_rows, children, cat, new_load_id())
+    root_tbl, kids = enrichment_tables(enr.with_replies(enr.catalog_commanders(cat), outcomes),
+                                       enr.unnest_children(outcomes), cat, new_load_id())
     store = TableStore(spark, f"{base}/main")
     store.replace({"catalog": cat, "commanders": commander_rows(root_tbl),
                    "list_entries": list_entry_rows(kids)})
-    cat_s, cmd_s, ent_s = (store.read("catalog"), store.read("commanders"),
-                           store.read("list_entries"))
-    write_marts(spark, cmd_s, ent_s, cat_s, f"{base}/marts")
+    return store.read("catalog"), store.read("commanders"), store.read("list_entries")
+
+
+def card_mart_of_crawl(spark: SparkSession, source_dir: str, base: str) -> DataFrame:
+    """Load the catalog and the logged replies below ``base``; build and return the card mart."""
+    cat, commanders, entries = crawl_tables(spark, source_dir, base)
+    write_marts(spark, commanders, entries, cat, f"{base}/marts")
     return recs.order_card_recommendations(TableStore(spark, f"{base}/marts")
                                            .read("card_recommendations"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from deckmart.functions import contains_all
-from deckmart.plans import marts, search
+from deckmart.plans import marts, questions, search
 
 
 def rows(df):
@@ -70,3 +70,15 @@ def test_default_commander_has_most_entries(spark, data_dir):
         GROUP BY c.name ORDER BY n DESC, c.name LIMIT 1""", data_dir)
     got = {r.commander_name for r in search.cards_for_commander(spark, data_dir).collect()}
     assert got == {rows_[0]["name"]}
+
+
+def test_indexed_search_equals_filtering_the_mart(spark, data_dir, tmp_path):
+    root = str(tmp_path / "marts")
+    questions.build_marts(spark, data_dir, root)
+    questions.index_stored_marts(spark, root)
+    full = marts.commander_recommendations(spark, data_dir)
+    for symbols, text in ((["{G}"], ""), (["{W}", "{U}"], ""), ([], "Elf"), ([], "Planeswalker"), ([], "ure — "),
+                          (["{G}"], "El"), (["{2}{W"], "Creature"), ([], ""), (["{nothing}"], "")):
+        got = questions.search_stored_commanders(spark, root, symbols, text)
+        want = full.where(contains_all("mana_cost", symbols) & contains_all("type_line", [text] if text else []))
+        assert rows(got) == rows(want)
