@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,18 +97,17 @@ def flatten_commander_data(commanders: DataFrame) -> DataFrame:
 def infer_commander_data_schema(commanders: DataFrame) -> DataFrame:
     """Per leaf path: the JSON types seen, how many rows hold it, and unparsed rows.
 
-    ``unparsed`` is a scalar subquery (evaluated once and inlined), so it is
-    attached to every path row without a join.
+    Every payload is parsed once.  Payloads that are no JSON object form a group of their own,
+    whose size is put beside every path; only the counted paths meet for that.
     """
-    leaves = flatten_commander_data(commanders)
-    unparsed = (commanders.where(F.col("commander_data").isNotNull())
-                .where(json_leaves("commander_data").isNull())
-                .agg(F.count(F.lit(1))))
-    return (leaves.groupBy("path")
-            .agg(F.array_sort(F.collect_set("json_type")).alias("types"),
-                 F.count_distinct("_dlt_id").alias("rows_with_path"))
-            .select("path", "types", "rows_with_path",
-                    unparsed.scalar().cast("bigint").alias("unparsed")))
+    parsed = commanders.where(F.col("commander_data").isNotNull()).select(
+        "_dlt_id", json_leaves("commander_data").alias("leaves"))
+    leaves = parsed.select("_dlt_id", F.col("leaves").isNull().alias("bad"), F.explode_outer("leaves").alias("leaf"))
+    counted = leaves.groupBy("leaf.path").agg(
+        F.array_sort(F.collect_set("leaf.json_type")).alias("types"),
+        F.count_distinct("_dlt_id").alias("rows_with_path"), F.count_if("bad").alias("bad"))
+    return counted.select("path", "types", "rows_with_path",
+                          F.sum("bad").over(Window.partitionBy()).alias("unparsed")).where("path is not null")
 
 
 def flatten_struct_columns(df: DataFrame, separator: str = "__") -> DataFrame:
