@@ -362,3 +362,61 @@ maps AS (SELECT method, map_from_entries(list((http_status, n))) AS by_status
          FROM st GROUP BY method)
 SELECT p.method, p.attempts, p.failed, p.retried_calls, p.answered, m.by_status
 FROM per p JOIN maps m USING (method)"""
+
+# --- questions about single cards -----------------------------------------
+
+CARD_USAGE_SQL = f"""WITH mart AS ({CARD_RECOMMENDATIONS_SQL}),
+placed AS (
+  SELECT *, row_number() OVER (PARTITION BY card_name
+                               ORDER BY synergy_score DESC NULLS LAST, commander_oracle_id) AS place
+  FROM mart WHERE card_name IS NOT NULL
+)
+SELECT card_name, count(*) AS commanders, CAST(sum(num_decks) AS BIGINT) AS decks,
+       max(commander_oracle_id) FILTER (WHERE place = 1) AS best_commander_oracle_id,
+       max(commander_name) FILTER (WHERE place = 1) AS best_commander_name,
+       max(synergy_score) FILTER (WHERE place = 1) AS best_synergy_score
+FROM placed GROUP BY card_name"""
+
+SIMILAR_COMMANDERS_SQL = f"""WITH {SECTIONS_CTE.strip()},
+sets AS (SELECT DISTINCT commander_oracle_id AS id, card_name FROM recs
+         WHERE card_name IS NOT NULL AND commander_oracle_id IS NOT NULL),
+sizes AS (SELECT id, count(*) AS n FROM sets GROUP BY id),
+shared AS (SELECT a.id, b.id AS other, count(*) AS n FROM sets a JOIN sets b USING (card_name)
+           WHERE a.id <> b.id GROUP BY ALL),
+scored AS (SELECT s.id, s.other, s.n, s.n / (x.n + y.n - s.n) AS similarity
+           FROM shared s JOIN sizes x ON x.id = s.id JOIN sizes y ON y.id = s.other),
+placed AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY similarity DESC, other) AS place
+           FROM scored)
+SELECT id AS commander_oracle_id, CAST(place AS INTEGER) AS position, other AS similar_oracle_id,
+       n AS shared_cards, similarity
+FROM placed WHERE place <= 10"""
+
+SUGGEST_UNLISTED_CARDS_SQL = f"""WITH similar_ones AS ({SIMILAR_COMMANDERS_SQL}),
+{SECTIONS_CTE.strip()},
+sets AS (SELECT DISTINCT commander_oracle_id AS id, card_name FROM recs WHERE card_name IS NOT NULL),
+cards AS (SELECT DISTINCT oracle_id, name, color_identity FROM bulk_cards
+          WHERE legalities['commander'] = 'legal' AND list_contains(games, 'paper')
+            AND color_identity IS NOT NULL),
+wanted AS (SELECT o.commander_oracle_id AS id, s.card_name, count(*) AS supporters,
+                  sum(o.similarity) AS score
+           FROM similar_ones o JOIN sets s ON s.id = o.similar_oracle_id GROUP BY ALL),
+allowed AS (SELECT oracle_id AS id, flatten(list(color_identity)) AS colours FROM cards GROUP BY oracle_id)
+SELECT w.id AS commander_oracle_id, w.card_name, w.supporters, w.score
+FROM wanted w JOIN allowed a ON a.id = w.id
+WHERE NOT EXISTS (SELECT 1 FROM sets s WHERE s.id = w.id AND s.card_name = w.card_name)
+  AND NOT EXISTS (SELECT 1 FROM commanders c WHERE c.oracle_id = w.id AND c.name = w.card_name)
+  AND EXISTS (SELECT 1 FROM cards k WHERE k.name = w.card_name
+              AND list_has_all(a.colours, k.color_identity))"""
+
+_CARD_VALUES = """name, mana_cost, cmc, type_line, oracle_text, power, toughness, rarity, "set",
+       set_name, released_at, edhrec_rank"""
+
+SNAPSHOT_COMMANDERS_SQL = f"""WITH {CATALOG_CTE.strip()},
+one AS (SELECT DISTINCT ON (oracle_id) oracle_id, {_CARD_VALUES} FROM commanders
+        WHERE oracle_id IS NOT NULL ORDER BY oracle_id, scryfall_id NULLS LAST, _dlt_id),
+two AS (SELECT DISTINCT ON (oracle_id) oracle_id, {_CARD_VALUES} FROM catalog
+        WHERE oracle_id IS NOT NULL AND card_details.commander ORDER BY oracle_id, scryfall_id NULLS LAST),
+kept AS (SELECT * FROM one INTERSECT SELECT * FROM two)
+SELECT *, CAST(1 AS BIGINT) AS valid_from, CAST(NULL AS BIGINT) AS valid_to FROM kept
+UNION ALL SELECT *, 1, 2 FROM (SELECT * FROM one EXCEPT SELECT * FROM kept)
+UNION ALL SELECT *, 2, NULL FROM (SELECT * FROM two EXCEPT SELECT * FROM kept)"""

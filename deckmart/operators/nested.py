@@ -27,7 +27,7 @@ def _reject_constant(name: str):
     raise ValueError(f"not JSON: {name}")
 
 
-class _Number(str):
+class JsonNumber(str):
     """A JSON number as it was written, so that no digits or exponents get lost."""
 
 
@@ -36,7 +36,7 @@ def _json_type(v) -> str:
         return "null"
     if isinstance(v, bool):
         return "boolean"
-    if isinstance(v, _Number):
+    if isinstance(v, JsonNumber):
         return "number"
     if isinstance(v, str):
         return "string"
@@ -45,7 +45,7 @@ def _json_type(v) -> str:
 
 def _json_text(v) -> str:
     """Compact JSON text; a string that UTF-8 cannot hold (half a surrogate pair) stays escaped."""
-    if isinstance(v, _Number):
+    if isinstance(v, JsonNumber):
         return str(v)
     if isinstance(v, list):
         return f"[{','.join(map(_json_text, v))}]"
@@ -54,16 +54,22 @@ def _json_text(v) -> str:
     return json.dumps(v, ensure_ascii=False).encode("utf-8", "backslashreplace").decode()
 
 
+def parse_json_object(text: str | None) -> dict | None:
+    """A JSON object with its numbers as written, or None when the text is not one."""
+    try:
+        doc = json.loads(text or "", parse_constant=_reject_constant, parse_int=JsonNumber, parse_float=JsonNumber)
+    except (ValueError, RecursionError):
+        return None
+    return doc if isinstance(doc, dict) else None
+
+
 def json_object_leaves(text: str | None) -> list[dict] | None:
     """Leaves of a JSON object text, or None when it is not a JSON object."""
-    if text is None:
+    doc = parse_json_object(text)
+    if doc is None:
         return None
     out: list[dict] = []
     try:
-        doc = json.loads(text, parse_constant=_reject_constant, parse_int=_Number,
-                         parse_float=_Number)
-        if not isinstance(doc, dict):
-            return None
         stack = [("", doc)]
         while stack:
             prefix, obj = stack.pop()

@@ -67,7 +67,7 @@ def commander_card_recs(commanders: DataFrame, entries: DataFrame) -> DataFrame:
     return commander_card_recs_ranked(commanders, entries).select(*RECS_COLUMNS)
 
 
-def _score_key(score: str = "synergy_score") -> list[Column]:
+def score_key(score: str = "synergy_score") -> list[Column]:
     """Ascending sort fields equivalent to ``score DESC NULLS LAST`` (NaN highest)."""
     s = F.col(score)
     return [s.isNull().alias("k_null"),
@@ -129,7 +129,7 @@ def best_row_per_card(recs_ranked: DataFrame) -> DataFrame:
     """
     payload = ["commander_name", "card_slug", "cmc", "type_line", "inclusion_rate",
                "synergy_score", "recommendation_type", "num_decks", "potential_decks"]
-    key = _score_key() + [F.col("list_priority"), F.col("list_idx"), F.col("commander_print")]
+    key = score_key() + [F.col("list_priority"), F.col("list_idx"), F.col("commander_print")]
     best = F.min(F.struct(*key, *[F.col(c) for c in payload])).alias("b")
     return (recs_ranked.groupBy("commander_oracle_id", "card_name").agg(best)
             .select("commander_oracle_id", "card_name", *[F.col(f"b.{c}").alias(c)

@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from deckmart.operators import catalog as cat_ops
 from deckmart.operators import client_enrichment as client
 from deckmart.operators import enrichment as ops
-from deckmart.operators import nested
+from deckmart.operators import nested, profiles
+from deckmart.session import published_dir
 from deckmart.sinks.scratch import stage_frame
+from deckmart.sinks.table_store import TableStore
 from deckmart.sources import tables
 
 
@@ -58,6 +60,21 @@ def infer_commander_data_schema(spark: SparkSession, source_dir: str) -> DataFra
     return nested.infer_commander_data_schema(tables.commanders(spark, source_dir))
 
 
+def load_commander_profiles(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
+    """Replace the table of typed commander profiles, and that of the replies that are no JSON object.
+
+    ``commander_profiles`` has a row for every commander row; ``unreadable_replies`` keeps the
+    text of those that could not be read.  Every reply is parsed once.
+    """
+    parsed = stage_frame(spark, profiles.commander_profiles(tables.commanders(spark, source_dir)), "parsed-replies")
+    store = TableStore(spark, root or published_dir(spark, "profiles"))
+    store.replace({
+        "commander_profiles": parsed.drop("commander_data"),
+        "unreadable_replies": parsed.where("not readable and commander_data is not null").select(
+            "oracle_id", "name", "_dlt_id", "commander_data")})
+    return store.read("commander_profiles")
+
+
 #: How replayed calls are asked: as live ones, but without waiting between tries.
 REPLAY = client.Asking(sleep=lambda seconds: None)
 
