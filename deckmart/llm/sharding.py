@@ -17,10 +17,20 @@ _STEPS = (48, 34, 20, 6, 0)
 _SLOT_BIN_ROWS = 20_000
 
 
-def text_place(value: Column) -> Column:
-    """A number that orders texts by their first six bytes; null comes first."""
-    return F.coalesce(F.conv(F.rpad(F.hex(F.substring(value, 1, 6)), 12, "0"), 16, 10)
-                      .cast("double"), F.lit(-1.0))
+def with_places(rows: DataFrame, name: str, place: str) -> DataFrame:
+    """Add where each row's value of ``name`` lies: the bytes of all values before it and half its own.
+
+    Whole values count, null comes first.  The distinct values are summed up before they are
+    put in order, in ranges, so that neither a frequent value nor many values fill one task.
+    """
+    ranged = staged(rows.groupBy(F.col(name).alias("value")).agg(F.sum("size").alias("bytes"))
+                    .repartitionByRange("value").withColumn("range", F.spark_partition_id()), "shard-values")
+    until = F.sum("bytes").over(Window.partitionBy("range").orderBy("value"))
+    ranges = ranged.groupBy("range").agg(F.sum("bytes").alias("total")).select(
+        "range", (F.sum("total").over(Window.partitionBy().orderBy("range")) - F.col("total")).alias("before"))
+    places = ranged.withColumn("until", until).join(ranges, "range").select(
+        "value", (F.col("before") + F.col("until") - F.col("bytes") / 2).alias(place))
+    return rows.join(places, F.col(name).eqNullSafe(F.col("value")), "left").drop("value")
 
 
 def _points(rows: DataFrame, dims: list[str], shards: int, whole_below: float) -> DataFrame:
@@ -115,16 +125,17 @@ def shard_report(docs: DataFrame, shards: int = 8, whole_below: float = 0.1) ->
     """One row per document with its shard and its place in the shard.
 
     The size is the text's UTF-8 bytes plus 1 (null text: 1).  Equal texts share a shard
-    unless together they weigh more than ``whole_below`` of one.  Null metadata comes
-    before all values.  An empty table gives no rows.
+    unless together they weigh more than ``whole_below`` of one, as shards could not be equal
+    otherwise.  Null metadata comes before all values.  An empty table gives no rows.
     """
     text = whole_text(F.col("text"))
     rows = staged(docs.select(
         "doc_id", (F.octet_length(text) + 1).cast("long").alias("size"),
         F.crc32(text.cast("binary")).alias("text_crc32"), F.xxhash64(text).alias("text_hash"),
-        text_place(F.col("source")).alias("source"), text_place(F.col("lang")).alias("lang"),
+        F.col("source").cast("string").alias("source"), F.col("lang").cast("string").alias("lang"),
         F.log1p(F.char_length(text)).alias("length")), "shard-rows")
-    points = _points(rows, ["source", "lang", "length"], shards, whole_below)
+    rows = with_places(with_places(rows, "source", "source_place"), "lang", "lang_place").drop("source", "lang")
+    points = _points(staged(rows, "shard-places"), ["source_place", "lang_place", "length"], shards, whole_below)
     placed = with_slots(staged(kd_shards(points, shards), "shard-placed"))
     return placed.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard",
                          "slot", F.lit(None).cast("int").alias("grown_shard"))
