@@ -37,7 +37,7 @@ def record_load(store: TableStore, rows: DataFrame, load: int) -> None:
     """Add load number ``load`` to the history; loads are recorded in ascending order.
 
     Commanders whose values are as before keep their version, so recording the same load once
-    more changes nothing.
+    more changes nothing.  Versions that a load closed are never replaced.
     """
     now = one_row_per_commander(rows)
     if OPEN in store.current():
@@ -51,6 +51,8 @@ def record_load(store: TableStore, rows: DataFrame, load: int) -> None:
     closed = both.where(F.col("was").isNotNull() & ~same).select(
         "oracle_id", "was.*", "valid_from", F.lit(load).cast("long").alias("valid_to"))
     if not closed.isEmpty():
+        if f"{CLOSED}{load}" in store.current():
+            raise ValueError(f"load {load} is already recorded, with other rows")
         changed[f"{CLOSED}{load}"] = closed
     store.replace(changed)
 

@@ -109,3 +109,5 @@ def test_history_over_several_loads(spark, tmp_path):
         for n, then in enumerate(loads[:number], 1):
             assert {v[0]: v[1] for v in versions if v[2] <= n and (v[3] is None or v[3] > n)} == then
     assert len(versions) == 7
+    with pytest.raises(ValueError, match="already recorded"):
+        history.record_load(store, spark.createDataFrame([], COMMANDERS_DDL), len(loads))
