@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from deckmart.llm.exact_dedup import drop_copies
 from deckmart.llm.jaccard_join import drop_similar
 from deckmart.llm.mixing import mix_documents
-from deckmart.llm.pieces import encode_documents
+from deckmart.llm.pieces import N_BEST, encode_documents
 from deckmart.llm.staging import staged
 from deckmart.llm.toxicity import drop_toxic
 from deckmart.sources.tables import read_table
@@ -39,8 +39,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids of every document in the mix."""
-    return encode_documents(docs)
+    """Token ids of every document in the mix, for each of its best segmentations."""
+    return encode_documents(docs, n=N_BEST)
 
 
 STAGES = [
