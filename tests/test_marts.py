@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from deckmart.operators import expected_sql as ref
+from deckmart.operators import recommendations
+from deckmart.operators.catalog import catalog_rows
 from deckmart.plans import catalog as catalog_jobs
 from deckmart.plans import marts
+from deckmart.sources import tables
 from tests.oracle import assert_same
 
 
@@ -95,3 +98,18 @@ def test_marts_are_written_and_replaced(spark, sf0001, tmp_path):
     marts.commander_recommendations(spark, sf0001, root)
     assert TableStore(spark, root).list_tables() == ["card_recommendations",
                                                      "commander_recommendations"]
+
+
+def test_card_mart_rows_are_dealt_once(spark, data_dir):
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")  # as with a catalog too large to send to every task
+    try:
+        mart = recommendations.card_recommendations_unordered(
+            tables.commanders(spark, data_dir), tables.list_entries(spark, data_dir),
+            catalog_rows(tables.bulk_cards(spark, data_dir)))
+        plan = mart._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set(key, before)
+    assert "hashpartitioning(card_name" in plan
+    assert "hashpartitioning(commander_oracle_id" not in plan
