@@ -141,3 +141,10 @@ def test_unnest_fails_on_non_object_reply(spark):
         "body string, failed_statuses array<int>")
     with pytest.raises(Exception):
         enr.unnest_children(outcomes).collect()
+
+
+def test_reply_texts_are_not_moved_for_names_alone(spark):
+    outcomes = enr.enrich_with_retry(spark.createDataFrame(CALLS, CALLS_DDL)).localCheckpoint()
+    names = enr.with_replies(spark.createDataFrame([("Aster",)], "name string"), outcomes).select("name")
+    plan = names._jdf.queryExecution().optimizedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Aggregate" in line and "body" in line]
