@@ -239,3 +239,10 @@ def test_long_commit_log_resolves_newest_versions(spark, tmp_path):
     assert store.list_tables() == ["t", "x0", "x1", "x2"]
     assert store.read("t").count() == 12
     assert store.current()["t"].rows == 12
+
+
+def test_hex_row_ids_take_little_more_than_half_their_length(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "ns"))
+    store.replace({"t": spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("row_id")).coalesce(1)})
+    files = [f.removeprefix("file://").removeprefix("file:") for f in store.read("t").inputFiles()]
+    assert sum(os.path.getsize(f) for f in files) < 20_000 * 32 * 0.65
