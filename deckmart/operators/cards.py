@@ -80,10 +80,11 @@ def suggest_unlisted_cards(similar: DataFrame, sets: DataFrame, commanders: Data
         F.collect_set(F.array_sort(F.array_distinct(colours))).alias("identities"))
     own = sets.unionByName(commanders.select(F.col("oracle_id").alias("commander_oracle_id"),
                                              F.col("name").alias("card_name")))
-    theirs = sets.withColumnRenamed("commander_oracle_id", "similar_oracle_id")
-    return (similar.join(theirs, "similar_oracle_id").groupBy("commander_oracle_id", "card_name")
+    theirs = sets.withColumnRenamed("commander_oracle_id", "similar_oracle_id").join(identities, "card_name")
+    # colours are compared before any candidate is moved: each set is read once per similar commander
+    return (similar.join(allowed, "commander_oracle_id").join(theirs, "similar_oracle_id")
+            .where(F.exists("identities", lambda one: F.size(F.array_except(one, "allowed")) == 0))
+            .groupBy("commander_oracle_id", "card_name")
             .agg(F.count("*").alias("supporters"), F.sum("similarity").alias("score"))
             .join(own, ["commander_oracle_id", "card_name"], "left_anti")
-            .join(allowed, "commander_oracle_id").join(identities, "card_name")
-            .where(F.exists("identities", lambda one: F.size(F.array_except(one, "allowed")) == 0))
             .select("commander_oracle_id", "card_name", "supporters", "score"))

@@ -8,7 +8,7 @@ import pytest
 
 from deckmart.operators import expected_sql as ref
 from deckmart.operators import profiles
-from deckmart.operators.cards import plain_name, resolve_unknown_cards
+from deckmart.operators.cards import plain_name, resolve_unknown_cards, suggest_unlisted_cards
 from deckmart.plans import enrichment, history, marts, questions
 from deckmart.schemas import BULK_CARD
 from deckmart.sinks.table_store import TableStore
@@ -26,6 +26,20 @@ def test_job_matches_sql(spark, data_dir, job, sql):
     assert_same(job(spark, data_dir), sql, data_dir)
 
 
+def test_suggestions_compare_colours_before_candidates_are_grouped(spark, capsys):
+    sets = spark.createDataFrame([("a", "Shared"), ("b", "Shared"), ("b", "Green"), ("b", "Blue")],
+                                 "commander_oracle_id string, card_name string")
+    close = spark.createDataFrame([("a", "b", 0.25)],
+                                  "commander_oracle_id string, similar_oracle_id string, similarity double")
+    bulk = spark.createDataFrame([("a", "Aster", ["G"]), ("1", "Green", ["G"]), ("2", "Blue", ["U", "G"])],
+                                 "oracle_id string, name string, color_identity array<string>")
+    found = suggest_unlisted_cards(close, sets, spark.createDataFrame([("a", "Aster")], "oracle_id string, name string"), bulk)
+    assert [tuple(r) for r in found.collect()] == [("a", "Green", 1, 0.25)]
+    found.explain()
+    plan = capsys.readouterr().out  # from the result down to the scans
+    assert 0 < plan.index("sum(similarity") < plan.index("exists(identities")
+
+
 def test_unknown_cards_of_the_tables(spark, data_dir):
     mart = marts.card_recommendations_frame(spark, data_dir).collect()
     bulk = tables.bulk_cards(spark, data_dir).select("name", "legalities", "games").collect()
