@@ -10,6 +10,7 @@ from deckmart.operators.catalog import catalog_rows
 from deckmart.plans import catalog as catalog_jobs
 from deckmart.plans import marts
 from deckmart.sources import tables
+from tests.builders import COMMANDERS_DDL
 from tests.oracle import assert_same
 
 
@@ -113,3 +114,11 @@ def test_card_mart_rows_are_dealt_once(spark, data_dir):
         spark.conf.set(key, before)
     assert "hashpartitioning(card_name" in plan
     assert "hashpartitioning(commander_oracle_id" not in plan
+
+
+def test_prints_are_carried_only_where_they_break_ties(spark):
+    rows = [("a", "p", "r1"), ("a", "p", "r2"), ("b", "p", "r3"), ("b", "q", "r4"), ("c", None, "r5"), ("c", "p", "r6"),
+            (None, "p", "r7"), ("d", None, "r8")]
+    root = spark.createDataFrame([(i, "Name", p, *[None] * 14, r) for i, p, r in rows], COMMANDERS_DDL)
+    got = {r.parent_id: r.commander_print for r in recommendations.commander_keys(root).collect()}
+    assert got == {"r1": None, "r2": None, "r3": "p", "r4": "q", "r5": None, "r6": "p", "r7": None, "r8": None}
