@@ -91,3 +91,19 @@ def test_epoch_tables_merge_to_latest_rows(spark, tmp_path):
         sorted([("a", 2), ("b", 3), (None, 2)], key=repr)
     compact(store, "t", ["k"])
     assert store.list_tables() == ["t"]
+
+
+def test_large_results_are_sorted_in_parts_of_bounded_size(spark, tmp_path, monkeypatch):
+    from deckmart.sinks.table_store import TableStore
+    from deckmart.streaming import upsert
+    monkeypatch.setattr(upsert, "TASK_ROWS", 10)
+    store = TableStore(spark, str(tmp_path / "r"))
+    numbers = spark.range(300).selectExpr("if(id = 0, null, id) k", "id v")
+    upsert.write_changes(store, "t", numbers, 0)
+    upsert.write_changes(store, "t", numbers.where("v < 100").selectExpr("k", "v + 1000 v"), 1)
+    latest = upsert.latest_rows(store, "t", ["k"])
+    per_task = latest.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert per_task <= 30
+    upsert.compact(store, "t", ["k"])
+    assert {tuple(r) for r in store.read("t").collect()} == {
+        (k or None, k + 1000 if k < 100 else k) for k in range(300)}
